@@ -1,0 +1,72 @@
+"""Compare a Spark result with reference SQL run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import glob
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+
+def duck(root: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with one view per Parquet table under ``root``."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in sorted(glob.glob(os.path.join(root, "*.parquet"))):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm_value(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, pd.Timestamp):
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
+        return v.to_pydatetime()
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+        return _norm_value(v.tolist())
+    if isinstance(v, dict):
+        return tuple(_norm_value(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm_value(x) for x in v)
+    if hasattr(v, "asDict"):
+        return tuple(_norm_value(x) for x in v.asDict().values())
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        import datetime as dt
+
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, float):
+        return round(v, 6)
+    return v
+
+
+def _rows(records) -> list[tuple]:
+    out = [tuple(_norm_value(v) for v in r) for r in records]
+    return sorted(out, key=lambda t: tuple((x is None, str(type(x)), str(x)) for x in t))
+
+
+def spark_rows(df) -> list[tuple]:
+    return _rows([tuple(r) for r in df.collect()])
+
+
+def duck_rows(con, sql: str) -> list[tuple]:
+    df = con.sql(sql).df()
+    return _rows(df.itertuples(index=False, name=None))
+
+
+def assert_same(df, con, sql: str, columns: list[str] | None = None) -> None:
+    """Spark rows equal DuckDB rows as multisets (column order as selected)."""
+    if columns is not None:
+        df = df.select(*columns)
+        sql = f"SELECT {', '.join(columns)} FROM ({sql})"
+    got = spark_rows(df)
+    want = duck_rows(con, sql)
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    for a, b in zip(got, want):
+        assert a == b, f"{a} != {b}"
