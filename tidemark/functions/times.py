@@ -104,3 +104,23 @@ def fetch_time_text(c: Column | str) -> Column:
 def index_day(c: Column | str) -> Column:
     """Day of the daily index, ``yyyy.MM.dd`` in UTC."""
     return utc_format(c, INDEX_DAY_FORMAT)
+
+
+def utc_instant(value) -> Column:
+    """A literal instant from a UTC string (``2026-03-05 00:00:00``) or a datetime.
+
+    A zone-free string or a naive datetime is read as UTC, never in the
+    session or machine zone.
+    """
+    import datetime as dt
+
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, dt.datetime):
+        aware = value if value.tzinfo is not None else value.replace(tzinfo=dt.timezone.utc)
+        micros = int(aware.timestamp()) * 1_000_000 + aware.microsecond
+        return F.timestamp_micros(F.lit(micros))
+    if isinstance(value, dt.date):
+        return utc_instant(dt.datetime(value.year, value.month, value.day))
+    text = str(value).strip()
+    return parse_trigger_time(F.lit(text))

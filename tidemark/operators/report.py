@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import settings
+from tidemark.functions.times import utc_instant
 from tidemark.operators.ranking import global_row_number
 
 
@@ -52,9 +53,9 @@ def in_time_range(df: DataFrame, column: str, start=None, end=None, condition: C
     """Rows with ``start <= column < end``; either bound may be absent."""
     out = df
     if start is not None:
-        out = out.where(F.col(column) >= F.lit(start).cast("timestamp"))
+        out = out.where(F.col(column) >= utc_instant(start))
     if end is not None:
-        out = out.where(F.col(column) < F.lit(end).cast("timestamp"))
+        out = out.where(F.col(column) < utc_instant(end))
     if condition is not None:
         out = out.where(condition)
     return out
