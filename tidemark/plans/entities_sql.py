@@ -66,7 +66,7 @@ event_names AS (
 
 MENTIONS_CTE = f"""{TIMED_ARTICLES_CTE},{NORMALIZED_SPANS_CTE},{EVENT_NAMES_CTE},
 mentions AS (
-  SELECT t.part_no, t.log_offset, t.fetched_at_ts, t.event_id, n.entity, n.entity_type
+  SELECT t.part_no, t.log_offset, t.log_ts AT TIME ZONE 'UTC' AS log_ts, t.fetched_at_ts, t.event_id, n.entity, n.entity_type
   FROM timed_articles t JOIN event_names n ON t.event_id = n.event_id
 )"""
 
