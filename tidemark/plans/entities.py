@@ -137,3 +137,38 @@ def approx_distinct_entities(spark: SparkSession, root: str, rsd: float = 0.02)
         .groupBy(utc_date("fetched_at_ts").alias("day"))
         .agg(F.approx_count_distinct("entity", rsd=rsd).cast("long").alias("names"))
     )
+
+
+def _lexicon_articles(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import lexicon
+    from tidemark.operators.articles import bounded_text, content
+
+    compiled = lexicon.compile_lexicon(tables.entity_lexicon(spark, root))
+    arts = timed(spark, root)
+    return arts.select(
+        "part_no",
+        "log_offset",
+        "event_id",
+        "fetched_at_ts",
+        lexicon.lexicon_entities(bounded_text(content()), compiled).alias("entities"),
+    )
+
+
+def lexicon_entity_extraction(spark: SparkSession, root: str) -> DataFrame:
+    """Every timed article with the known names found in its first 1000 characters."""
+    return _lexicon_articles(spark, root).select("part_no", "log_offset", "event_id", "entities")
+
+
+def lexicon_window_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Articles per sliding window and known name, with the name list as the recognizer."""
+    ments = extract.explode_mentions(_lexicon_articles(spark, root), MENTION_COLS)
+    return windows.windowed_counts(ments)
+
+
+def dedup_window_counts(spark: SparkSession, root: str, gap_seconds: int = 120) -> DataFrame:
+    """Window counts after suppressing re-polled copies of each story within the gap."""
+    from tidemark.operators.repoll import repoll_dedup
+
+    kept = repoll_dedup(timed(spark, root).select("part_no", "log_offset", "event_id", "url", "fetched_at_ts"), gap_seconds)
+    ments = extract.mentions_from_spans(kept, tables.recognized_spans(spark, root), MENTION_COLS)
+    return windows.windowed_counts(ments)
