@@ -172,3 +172,23 @@ def dedup_window_counts(spark: SparkSession, root: str, gap_seconds: int = 120)
     kept = repoll_dedup(timed(spark, root).select("part_no", "log_offset", "event_id", "url", "fetched_at_ts"), gap_seconds)
     ments = extract.mentions_from_spans(kept, tables.recognized_spans(spark, root), MENTION_COLS)
     return windows.windowed_counts(ments)
+
+
+def extract_isolated(spark: SparkSession, root: str, fail_on: frozenset[str] = frozenset()) -> DataFrame:
+    """Names per timed article from a recognizer run row by row, failures isolated.
+
+    The recognizer replays the recorded spans (raising on the event ids in
+    ``fail_on``); an article it fails on gets an empty list and an error
+    note, and every other article is unaffected.
+    """
+    from tidemark.operators.articles import bounded_text, content
+    from tidemark.operators.recognizer import RecordedSpans, recognize
+
+    arts = timed(spark, root).select("part_no", "log_offset", "event_id", bounded_text(content()).alias("bounded"))
+    recorded = (
+        tables.recognized_spans(spark, root)
+        .groupBy("event_id")
+        .agg(F.collect_list(F.struct("span_no", "span_text", "label")).alias("recorded"))
+    )
+    rows = arts.join(recorded, on="event_id", how="left")
+    return recognize(rows, RecordedSpans(fail_on)).select("part_no", "log_offset", "event_id", "entities", "error")
