@@ -14,11 +14,8 @@ finishes the job per row, with no shuffle or join.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark import settings
 from tidemark.functions.text import WS_CLASS, collapse_whitespace, normalize_entity
@@ -40,7 +37,7 @@ def _escape(ch: str) -> str:
 
 
 def trie_pattern(keys: list[str]) -> str:
-    """One regex matching any key at a word boundary, longest key first at each position."""
+    """One regex matching any (lower-case) key at a word boundary, longest key first at each position."""
     root: dict = {}
     for k in keys:
         node = root
@@ -58,7 +55,12 @@ def trie_pattern(keys: list[str]) -> str:
 
     if not root:
         return r"(?!)"
-    return f"(?iuU)(?<!{_WORD})" + emit(root)
+    return f"(?U)(?<!{_WORD})" + emit(root)
+
+
+def _sql_text(value: str) -> str:
+    """A Spark SQL string literal holding ``value`` exactly."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def match_key(text: Column) -> Column:
@@ -100,9 +102,15 @@ def lexicon_entities(text: Column, compiled) -> Column:
     pattern, keys, values = compiled
     if not keys:
         return empty_entity_list()
-    # One JSON literal, folded into a constant map when the plan is optimized.
-    doc = {k: [{"entity": e, "entity_type": t} for e, t in v] for k, v in zip(keys, values)}
-    lookup = F.from_json(F.lit(json.dumps(doc, ensure_ascii=False)), T.MapType(T.StringType(), ENTITY_LIST))
-    matches = F.regexp_extract_all(text, F.lit(pattern), 0)
+    # One SQL map literal (a single expression to parse); the optimizer folds it into a constant.
+    entries = ", ".join(
+        f"{_sql_text(k)}, array("
+        + ", ".join(f"named_struct('entity', {_sql_text(e)}, 'entity_type', {_sql_text(t)})" for e, t in v)
+        + ")"
+        for k, v in zip(keys, values)
+    )
+    lookup = F.expr(f"map({entries})")
+    # Keys are lower case, so matching the lower-cased text ignores case.
+    matches = F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
     found = F.flatten(F.transform(matches, lambda m: F.coalesce(F.try_element_at(lookup, match_key(m)), empty_entity_list())))
     return F.coalesce(F.array_distinct(found), empty_entity_list()).cast(ENTITY_LIST)

@@ -45,10 +45,9 @@ def _chains(t: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _summarise(gap: int, chunk_us: int):
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        url, chunk = key
-        pdf = pdf.sort_values(["t", "event_id"], kind="mergesort")
-        t = pdf["t"].to_numpy(dtype=np.int64)
+    """Per bucket: for every (url, chunk) in it, the start-candidate -> exit summary."""
+
+    def one(url, chunk, t: np.ndarray) -> pd.DataFrame:
         _, last = _chains(t, gap)
         start = int(chunk) * chunk_us
         m = int(np.searchsorted(t, start + gap, side="left"))
@@ -57,17 +56,25 @@ def _summarise(gap: int, chunk_us: int):
         # Merge consecutive candidates with the same exit; keep the latest candidate time of each run.
         keep = np.ones(len(cands), dtype=bool)
         keep[:-1] = exits[1:] != exits[:-1]
-        return pd.DataFrame(
-            {"url": url, "chunk": chunk, "cand_max_us": t[cands][keep], "exit_us": exits[keep]}
-        )
+        return pd.DataFrame({"url": url, "chunk": chunk, "cand_max_us": t[cands][keep], "exit_us": exits[keep]})
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["url", "chunk", "t", "event_id"], kind="mergesort")
+        parts = [
+            one(url, chunk, g["t"].to_numpy(dtype=np.int64))
+            for (url, chunk), g in pdf.groupby(["url", "chunk"], sort=False)
+        ]
+        if not parts:
+            return pd.DataFrame({"url": [], "chunk": [], "cand_max_us": [], "exit_us": []})
+        return pd.concat(parts, ignore_index=True)
 
     return run
 
 
 def _compose(gap: int):
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        (url,) = key
-        pdf = pdf.sort_values(["chunk", "cand_max_us"], kind="mergesort")
+    """Per bucket: for every url in it, each chunk's entry threshold, in time order."""
+
+    def one(url, pdf: pd.DataFrame) -> pd.DataFrame:
         out_chunks, out_entry = [], []
         threshold = None
         for chunk, g in pdf.groupby("chunk", sort=True):
@@ -81,47 +88,70 @@ def _compose(gap: int):
             i = int(np.searchsorted(cand, threshold, side="left"))
             if i < len(cand):
                 threshold = int(exits[i]) + gap
-        entry = pd.array(out_entry, dtype="Int64")
-        return pd.DataFrame({"url": url, "chunk": out_chunks, "entry_us": entry})
+        return pd.DataFrame({"url": url, "chunk": out_chunks, "entry_us": pd.array(out_entry, dtype="Int64")})
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["url", "chunk", "cand_max_us"], kind="mergesort")
+        parts = [one(url, g) for url, g in pdf.groupby("url", sort=False)]
+        if not parts:
+            return pd.DataFrame({"url": [], "chunk": [], "entry_us": pd.array([], dtype="Int64")})
+        return pd.concat(parts, ignore_index=True)
 
     return run
 
 
 def _replay(gap: int, out_cols: list[str]):
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["t", "event_id"], kind="mergesort").reset_index(drop=True)
-        t = pdf["t"].to_numpy(dtype=np.int64)
-        nxt, _ = _chains(t, gap)
-        entry = pdf["entry_us"].iloc[0]
-        i = 0 if pd.isna(entry) else int(np.searchsorted(t, int(entry), side="left"))
-        kept = []
-        while i < len(t):
-            kept.append(i)
-            i = int(nxt[i])
-        return pdf.iloc[kept][out_cols]
+    """Per bucket: replay every (url, chunk) chain from its entry threshold; keep the chain."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["url", "chunk", "t", "event_id"], kind="mergesort").reset_index(drop=True)
+        kept: list[int] = []
+        for _, g in pdf.groupby(["url", "chunk"], sort=False):
+            t = g["t"].to_numpy(dtype=np.int64)
+            nxt = np.searchsorted(t, t + gap, side="left")
+            entry = g["entry_us"].iloc[0]
+            i = 0 if pd.isna(entry) else int(np.searchsorted(t, int(entry), side="left"))
+            base = g.index[0]
+            while i < len(t):
+                kept.append(base + i)
+                i = int(nxt[i])
+        return pdf.loc[kept, out_cols]
 
     return run
 
 
 def repoll_dedup(
-    timed: DataFrame, gap_seconds: int = 120, chunk_seconds: int = DEFAULT_CHUNK_SECONDS
+    timed: DataFrame,
+    gap_seconds: int = 120,
+    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Articles kept after suppressing re-polls closer than ``gap_seconds`` per URL.
 
     Articles with a null URL are all kept. Returns the input's columns.
+    Work is grouped into ``buckets`` (default: the session's shuffle
+    partitions) by a hash of (url, chunk), so one Python call handles many
+    small chunks while a hot URL's chunks still land in different buckets.
     """
+    spark = timed.sparkSession
+    n = int(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
     gap = int(gap_seconds) * 1_000_000
     chunk_us = int(chunk_seconds) * 1_000_000
     cols = timed.columns
     with_t = timed.withColumn("t", F.unix_micros("fetched_at_ts"))
     keyed = with_t.where(F.col("url").isNotNull()).withColumn("chunk", F.floor(F.col("t") / F.lit(chunk_us)))
+    chunk_bucket = F.pmod(F.xxhash64("url", "chunk"), F.lit(n))
 
-    summaries = keyed.select("url", "chunk", "t", "event_id").groupBy("url", "chunk").applyInPandas(
-        _summarise(gap, chunk_us), _SUMMARY_SCHEMA
+    summaries = (
+        keyed.select("url", "chunk", "t", "event_id")
+        .groupBy(chunk_bucket.alias("bucket"))
+        .applyInPandas(_summarise(gap, chunk_us), _SUMMARY_SCHEMA)
+    )
+    entries = summaries.groupBy(F.pmod(F.xxhash64("url"), F.lit(n)).alias("bucket")).applyInPandas(
+        _compose(gap), _ENTRY_SCHEMA
     )
-    entries = summaries.groupBy("url").applyInPandas(_compose(gap), _ENTRY_SCHEMA)
     staged = keyed.join(entries, on=["url", "chunk"], how="inner")
     schema = T.StructType([f for f in with_t.schema.fields if f.name in cols])
-    kept = staged.groupBy("url", "chunk").applyInPandas(_replay(gap, cols), schema)
+    kept = staged.groupBy(chunk_bucket.alias("bucket")).applyInPandas(_replay(gap, cols), schema)
     no_url = timed.where(F.col("url").isNull())
     return kept.select(*cols).unionByName(no_url)

@@ -144,7 +144,7 @@ def _lexicon_articles(spark: SparkSession, root: str) -> DataFrame:
     from tidemark.operators.articles import bounded_text, content
 
     compiled = lexicon.compile_lexicon(tables.entity_lexicon(spark, root))
-    arts = timed(spark, root)
+    arts = tables.spread(timed(spark, root))
     return arts.select(
         "part_no",
         "log_offset",
