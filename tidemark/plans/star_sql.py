@@ -51,7 +51,7 @@ names AS (
 distinct_names AS (SELECT DISTINCT article_id, ts, entity, entity_type FROM names),
 window_counts AS (
   SELECT date_trunc('minute', ts) - to_minutes(r.i) AS window_start, entity, count(*) AS count
-  FROM distinct_names, range(2) AS r(i) GROUP BY ALL
+  FROM distinct_names, range(2) AS r(i) WHERE ts IS NOT NULL GROUP BY ALL
 ),
 totals AS (SELECT entity, CAST(sum(count) AS BIGINT) AS total FROM window_counts GROUP BY entity)
 SELECT CAST(row_number() OVER (ORDER BY total DESC, entity) AS INTEGER) AS rank, entity, total
