@@ -39,12 +39,12 @@ def is_json_object(text: Column | str) -> Column:
 
 
 def decode_json_fields(text: Column | str, schema: T.StructType) -> Column:
-    """Struct of the schema's fields when the text is a JSON object, else all null."""
-    col = _col(text)
-    parsed = F.from_json(col, schema)
-    return F.when(is_json_object(col), parsed).otherwise(
-        F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    )
+    """Struct of the schema's fields when the text is a JSON object, else all null.
+
+    ``from_json`` already yields all nulls for arrays, scalars and malformed
+    text, so the message is parsed once per row.
+    """
+    return F.from_json(_col(text), schema)
 
 
 def is_empty_message(text: Column | str) -> Column:
