@@ -36,15 +36,33 @@ def hourly_batches(mentions: DataFrame, arrival_col: str = "log_ts") -> DataFram
     return mentions.withColumn("batch", utc_hour(arrival_col))
 
 
-def watermarks(batched: DataFrame, delay: str = settings.WATERMARK_DELAY) -> DataFrame:
+def batch_window_counts(
+    batched: DataFrame,
+    size: str = settings.WINDOW_DURATION,
+    slide: str = settings.SLIDE_DURATION,
+) -> DataFrame:
+    """Mentions per (micro-batch, window, name, type), with the latest mention time (epoch micros).
+
+    Everything downstream works on this pre-aggregated table. It is one
+    exchange in the plan, so Spark computes it once and reuses it for the
+    watermarks, the counts and the final watermark.
+    """
+    w = F.window("fetched_at_ts", size, slide)
+    return (
+        batched.groupBy("batch", w.alias("w"), *KEY)
+        .agg(F.count(F.lit(1)).alias("count"), F.max(F.unix_micros("fetched_at_ts")).alias("latest"))
+        .select("batch", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *KEY, "count", "latest")
+    )
+
+
+def watermarks(counts: DataFrame, delay: str = settings.WATERMARK_DELAY) -> DataFrame:
     """Per micro-batch holding mentions: the watermark before and after it (epoch micros).
 
-    The input to the running maximum is one row per micro-batch, so the
-    ordered window works on a table the size of the stream's history in
-    batches, not on the mentions.
+    The running maximum works on one row per micro-batch, a table the size
+    of the stream's history in batches, not on the mentions.
     """
     d = _delay_us(delay)
-    per_batch = batched.groupBy("batch").agg(F.max(F.unix_micros("fetched_at_ts")).alias("latest"))
+    per_batch = counts.groupBy("batch").agg(F.max("latest").alias("latest"))
     ordered = Window.orderBy("batch")
     before = F.max("latest").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     after = F.max("latest").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
@@ -63,18 +81,15 @@ def judged_windows(
     slide: str = settings.SLIDE_DURATION,
     delay: str = settings.WATERMARK_DELAY,
 ) -> DataFrame:
-    """Every (mention, window) pair with ``counted``: false when the pair arrived too late.
+    """Per (micro-batch, window, name, type): the mentions and ``counted``, false when they came too late.
 
     The per-batch watermarks join as a small table (one row per batch),
     which the planner broadcasts once it has seen its size.
     """
-    w = F.window("fetched_at_ts", size, slide)
-    pairs = batched.select(
-        "batch", *KEY, w.start.alias("window_start"), w.end.alias("window_end")
-    )
-    marks = watermarks(batched, delay).select("batch", "w_before")
+    counts = batch_window_counts(batched, size, slide)
+    marks = watermarks(counts, delay).select("batch", "w_before")
     counted = F.col("w_before").isNull() | (F.unix_micros("window_end") > F.col("w_before"))
-    return pairs.join(marks, on="batch", how="inner").withColumn("counted", counted)
+    return counts.join(marks, on="batch", how="inner").withColumn("counted", counted)
 
 
 def emitted_counts(
@@ -83,12 +98,16 @@ def emitted_counts(
     slide: str = settings.SLIDE_DURATION,
     delay: str = settings.WATERMARK_DELAY,
 ) -> DataFrame:
-    """Window counts the append-mode stream emits: counted pairs of windows the final watermark closed."""
+    """Window counts the append-mode stream emits: counted mentions of windows the final watermark closed."""
     d = _delay_us(delay)
-    judged = judged_windows(batched, size, slide, delay).where("counted")
-    # The final watermark is one value, applied as a scalar subquery.
-    w_final = batched.agg((F.max(F.unix_micros("fetched_at_ts")) - d).alias("w_final")).scalar()
-    counts = judged.groupBy("window_start", "window_end", *KEY).agg(F.count(F.lit(1)).alias("count"))
+    judged = judged_windows(batched, size, slide, delay)
+    # The final watermark is one value, applied as a scalar subquery over the same pre-aggregated table.
+    w_final = batch_window_counts(batched, size, slide).agg((F.max("latest") - d).alias("w_final")).scalar()
+    counts = (
+        judged.where("counted")
+        .groupBy("window_start", "window_end", *KEY)
+        .agg(F.sum("count").cast("long").alias("count"))
+    )
     return counts.where(F.unix_micros("window_end") <= w_final)
 
 
@@ -100,4 +119,4 @@ def late_pairs(
 ) -> DataFrame:
     """Per window and name: how many mentions arrived after the window had closed."""
     judged = judged_windows(batched, size, slide, delay).where(~F.col("counted"))
-    return judged.groupBy("window_start", "window_end", *KEY).agg(F.count(F.lit(1)).alias("late_mentions"))
+    return judged.groupBy("window_start", "window_end", *KEY).agg(F.sum("count").cast("long").alias("late_mentions"))
