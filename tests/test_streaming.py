@@ -186,3 +186,56 @@ def test_feed_ingest_stream_publishes_clean_articles(spark, small):
     assert len(ids) == len(set(ids))
     stats = spark.read.parquet(os.path.join(out, "ingest_stats")).drop("batch_id")
     assert stats.count() == spark.read.parquet(f"{small}/feed_polls.parquet").count()
+
+
+def test_repoll_stream_matches_batch_rule_for_in_order_arrivals(spark):
+    from tidemark.operators.articles import timed_articles
+    from tidemark.operators.repoll import repoll_dedup
+    from tidemark.streaming.logs import file_log_stream
+    from tidemark.streaming.repoll import repoll_stream
+
+    base = tempfile.mkdtemp(prefix="repoll-")
+    source, out, ckpt = (os.path.join(base, p) for p in ("source", "out", "ckpt"))
+    rows, offset = [], 0
+    # Made-up re-polls: one URL polled every 40 s, another every 150 s, one without a URL.
+    for step in range(3):
+        batch = []
+        for i in range(10):
+            when = DAY + dt.timedelta(seconds=400 * step + 40 * i)
+            doc = json.loads(_article(f"a{offset}", when))
+            doc["url"] = "https://live" if i % 2 == 0 else "https://slow"
+            if i == 9:
+                doc["url"] = None
+            batch.append((offset, 0, DAY + dt.timedelta(hours=step), None, json.dumps(doc).encode()))
+            offset += 1
+        rows.extend(batch)
+        spark.createDataFrame(batch, LOG_SCHEMA).write.mode("append").parquet(os.path.join(source, f"step={step}"))
+        stream = timed_articles(file_log_stream(spark, source), keep=("part_no", "log_offset")).select(
+            "event_id", "url", "fetched_at_ts"
+        )
+        q = (
+            repoll_stream(stream)
+            .writeStream.format("parquet")
+            .option("checkpointLocation", ckpt)
+            .trigger(availableNow=True)
+            .start(out)
+        )
+        q.awaitTermination(300)
+    got = sorted(r.event_id for r in spark.read.parquet(out).collect())
+    batch_df = timed_articles(spark.createDataFrame(rows, LOG_SCHEMA)).select("event_id", "url", "fetched_at_ts")
+    want = sorted(r.event_id for r in repoll_dedup(batch_df).collect())
+    assert got == want
+
+
+def test_quarantine_stream_splits_valid_and_rejected(spark, small):
+    from tidemark.plans import articles
+    from tidemark.streaming.logs import start_article_quarantine
+
+    base = tempfile.mkdtemp(prefix="quarantine-")
+    source, valid, dead, ckpt = (os.path.join(base, p) for p in ("source", "valid", "dead", "ckpt"))
+    spark.read.parquet(f"{small}/article_log.parquet").write.parquet(source)
+    q = start_article_quarantine(spark, source, valid, dead, ckpt, available_now=True)
+    q.awaitTermination(300)
+    judged = articles.article_quarantine(spark, small)
+    assert spark.read.parquet(dead).count() == judged.where("reason IS NOT NULL").count()
+    assert spark.read.parquet(valid).count() == judged.where("reason IS NULL").count()

@@ -89,3 +89,34 @@ def start_log_copy(
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start(out)
+
+
+def start_article_quarantine(
+    spark: SparkSession,
+    article_log: str,
+    valid_out: str,
+    dead_letter_out: str,
+    checkpoint: str,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Split the article log per micro-batch: valid records on to extraction, rejects with a reason to a dead-letter folder."""
+    from tidemark.operators.articles import quarantine
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        judged = quarantine(batch).withColumn("batch_id", F.lit(batch_id))
+        valid = batch.join(
+            judged.where(F.col("reason").isNull()).select("part_no", "log_offset").distinct(),
+            ["part_no", "log_offset"],
+            "left_semi",
+        )
+        valid.write.mode("append").parquet(valid_out)
+        judged.where(F.col("reason").isNotNull()).write.mode("append").parquet(dead_letter_out)
+        batch.unpersist()
+
+    writer = file_log_stream(spark, article_log).writeStream.foreachBatch(write).option(
+        "checkpointLocation", checkpoint
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
