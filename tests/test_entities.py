@@ -18,6 +18,7 @@ CASES = [
     ("true_entity_totals", entities.true_entity_totals, entities_sql.TRUE_ENTITY_TOTALS_SQL),
     ("entity_first_seen", entities.entity_first_seen, entities_sql.ENTITY_FIRST_SEEN_SQL),
     ("ambiguous_entity_types", entities.ambiguous_entity_types, entities_sql.AMBIGUOUS_ENTITY_TYPES_SQL),
+    ("category_entity_mix", entities.category_entity_mix, entities_sql.CATEGORY_ENTITY_MIX_SQL),
 ]
 
 

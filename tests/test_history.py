@@ -23,6 +23,7 @@ CASES = [
     ("top_entities_by_type", history.top_entities_by_type, history_sql.TOP_ENTITIES_BY_TYPE_SQL),
     ("entity_type_totals", history.entity_type_totals, history_sql.ENTITY_TYPE_TOTALS_SQL),
     ("daily_entity_trend", history.daily_entity_trend, history_sql.DAILY_ENTITY_TREND_SQL),
+    ("entity_surge", history.entity_surge, history_sql.ENTITY_SURGE_SQL),
 ]
 
 

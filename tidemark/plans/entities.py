@@ -192,3 +192,15 @@ def extract_isolated(spark: SparkSession, root: str, fail_on: frozenset[str] = f
     )
     rows = arts.join(recorded, on="event_id", how="left")
     return recognize(rows, RecordedSpans(fail_on)).select("part_no", "log_offset", "event_id", "entities", "error")
+
+
+def category_entity_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Mentions per feed category and entity type, with the number of distinct names.
+
+    Shows which feed sections drive which kinds of names; every timed
+    article record counts, as in the window counts.
+    """
+    ments = extract.mentions_from_spans(timed(spark, root), tables.recognized_spans(spark, root), ("category",))
+    return ments.groupBy("category", "entity_type").agg(
+        F.count(F.lit(1)).alias("mentions"), F.count_distinct("entity").alias("names")
+    )

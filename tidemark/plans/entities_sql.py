@@ -137,3 +137,8 @@ AMBIGUOUS_ENTITY_TYPES_SQL = f"""WITH {MENTIONS_CTE.strip()},
 per_type AS (SELECT entity, entity_type, count(*) AS mentions FROM mentions GROUP BY ALL)
 SELECT entity, entity_type, mentions FROM per_type
 WHERE entity IN (SELECT entity FROM per_type GROUP BY entity HAVING count(*) > 1)"""
+
+CATEGORY_ENTITY_MIX_SQL = f"""WITH {TIMED_ARTICLES_CTE.strip()},{NORMALIZED_SPANS_CTE},{EVENT_NAMES_CTE}
+SELECT t.category, n.entity_type, count(*) AS mentions, count(DISTINCT n.entity) AS names
+FROM timed_articles t JOIN event_names n ON t.event_id = n.event_id
+GROUP BY t.category, n.entity_type"""

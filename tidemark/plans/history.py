@@ -150,3 +150,29 @@ def entity_type_totals(spark: SparkSession, root: str) -> DataFrame:
 def daily_entity_trend(spark: SparkSession, root: str) -> DataFrame:
     """Each name's summed stored counts per day of indexed time."""
     return report.daily_entity_trend(_index(spark, root), ops.day_of_index_name("index_name"))
+
+
+def entity_surge(
+    spark: SparkSession, root: str, factor: float = 3.0, min_total: int = 5, days: int = 7
+) -> DataFrame:
+    """Names whose stored counts on a day jump well above their own recent level.
+
+    ``baseline`` is the name's average daily total over the ``days`` days
+    before (days without documents count as zero). A day is reported when
+    its total is at least ``min_total`` and at least ``factor`` times the
+    baseline (any total counts when the baseline is zero). The ranking
+    window runs per name over its daily totals, one row per day.
+    """
+    from pyspark.sql import Window
+
+    daily = report.daily_entity_trend(_index(spark, root), ops.day_of_index_name("index_name"))
+    day_no = F.datediff(F.to_date("day", "yyyy.MM.dd"), F.lit("1970-01-01").cast("date"))
+    w = Window.partitionBy("entity").orderBy("day_no").rangeBetween(-days, -1)
+    with_base = daily.withColumn("day_no", day_no).withColumn(
+        "baseline", F.coalesce(F.sum("total").over(w), F.lit(0)).cast("double") / F.lit(float(days))
+    )
+    ratio = F.when(F.col("baseline") > 0, F.col("total") / F.col("baseline"))
+    return (
+        with_base.where((F.col("total") >= min_total) & ((F.col("baseline") == 0) | (F.col("total") >= factor * F.col("baseline"))))
+        .select("day", "entity", "total", "baseline", ratio.alias("ratio"))
+    )

@@ -105,3 +105,19 @@ FROM count_index GROUP BY entity_type"""
 DAILY_ENTITY_TREND_SQL = r"""SELECT regexp_extract(index_name, '(\d{4}\.\d{2}\.\d{2})$', 1) AS day, entity,
        CAST(coalesce(sum(count), 0) AS BIGINT) AS total, count(*) AS documents
 FROM count_index WHERE entity IS NOT NULL GROUP BY ALL"""
+
+ENTITY_SURGE_SQL = r"""WITH daily AS (
+  SELECT regexp_extract(index_name, '(\d{4}\.\d{2}\.\d{2})$', 1) AS day, entity,
+         CAST(coalesce(sum(count), 0) AS BIGINT) AS total
+  FROM count_index WHERE entity IS NOT NULL GROUP BY ALL
+),
+based AS (
+  SELECT d.day, d.entity, d.total,
+         coalesce((SELECT sum(p.total) FROM daily p
+                   WHERE p.entity = d.entity
+                     AND strptime(p.day, '%Y.%m.%d') >= strptime(d.day, '%Y.%m.%d') - INTERVAL 7 DAY
+                     AND strptime(p.day, '%Y.%m.%d') < strptime(d.day, '%Y.%m.%d')), 0) / 7.0 AS baseline
+  FROM daily d
+)
+SELECT day, entity, total, baseline, CASE WHEN baseline > 0 THEN total / baseline END AS ratio
+FROM based WHERE total >= 5 AND (baseline = 0 OR total >= 3.0 * baseline)"""
