@@ -84,10 +84,9 @@ def compile_lexicon(lexicon: DataFrame, types: tuple[str, ...] = settings.ENTITY
         .where(F.col("key") != "")
         .distinct()
     )
-    count = terms.count()
-    if count > MAX_TERMS:
-        raise ValueError(f"lexicon has {count} terms; at most {MAX_TERMS} compile into one pattern")
-    rows = terms.collect()
+    rows = terms.limit(MAX_TERMS + 1).collect()
+    if len(rows) > MAX_TERMS:
+        raise ValueError(f"lexicon has more than {MAX_TERMS} terms; that many do not compile into one pattern")
     by_key: dict[str, list[tuple[str, str]]] = {}
     for r in rows:
         by_key.setdefault(r.key, []).append((r.entity, r.entity_type))
