@@ -1,4 +1,4 @@
-"""Article-log jobs against reference SQL, plus re-poll suppression against a brute force."""
+"""Article-log jobs against equivalent SQL, plus re-poll suppression against a brute force."""
 
 import datetime as dt
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.repoll import repoll_dedup
 from tidemark.plans import articles, articles_sql
 
-from oracle import assert_same, duck
+from sqlcheck import assert_same, duck
 
 CASES = [
     ("decode_articles", articles.decode_articles, articles_sql.DECODE_ARTICLES_SQL),
@@ -24,7 +24,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, medium, name, job, sql):
+def test_matches_equivalent_sql(spark, medium, name, job, sql):
     assert_same(job(spark, medium), duck(medium), sql)
 
 

@@ -1,10 +1,10 @@
-"""Entity jobs against reference SQL over the small and medium tables."""
+"""Entity jobs against equivalent SQL over the small and medium tables."""
 
 import pytest
 
 from tidemark.plans import entities, entities_sql
 
-from oracle import assert_same, duck
+from sqlcheck import assert_same, duck
 
 CASES = [
     ("normalize_entity", entities.normalize_entity, entities_sql.NORMALIZE_ENTITY_SQL),
@@ -23,5 +23,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, medium, name, job, sql):
+def test_matches_equivalent_sql(spark, medium, name, job, sql):
     assert_same(job(spark, medium), duck(medium), sql)

@@ -1,4 +1,4 @@
-"""Feed jobs against reference SQL, plus the event-id form and the feed edge cases."""
+"""Feed jobs against equivalent SQL, plus the event-id form and the feed edge cases."""
 
 import re
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import ingest
 from tidemark.plans import feed, feed_sql
 
-from oracle import assert_same, duck
+from sqlcheck import assert_same, duck
 
 CASES = [
     ("feed_scan", feed.feed_scan, feed_sql.FEED_SCAN_SQL),
@@ -22,7 +22,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, medium, name, job, sql):
+def test_matches_equivalent_sql(spark, medium, name, job, sql):
     assert_same(job(spark, medium), duck(medium), sql)
 
 

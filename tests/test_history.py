@@ -1,10 +1,10 @@
-"""Count-log and count-history jobs against reference SQL."""
+"""Count-log and count-history jobs against equivalent SQL."""
 
 import pytest
 
 from tidemark.plans import history, history_sql
 
-from oracle import assert_same, duck
+from sqlcheck import assert_same, duck
 
 CASES = [
     ("counts_source", history.counts_source, history_sql.COUNTS_SOURCE_SQL),
@@ -28,7 +28,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, medium, name, job, sql):
+def test_matches_equivalent_sql(spark, medium, name, job, sql):
     assert_same(job(spark, medium), duck(medium), sql)
 
 

@@ -2,10 +2,10 @@
 
 from tidemark.plans import entities, entities_sql, sinks, star, star_sql
 
-from oracle import assert_same, duck, spark_rows
+from sqlcheck import assert_same, duck, spark_rows
 
 
-def test_article_view_leaderboard_matches_reference_sql(spark, medium):
+def test_article_view_leaderboard_matches_equivalent_sql(spark, medium):
     assert_same(star.article_view_leaderboard(spark, medium), duck(medium), star_sql.ARTICLE_VIEW_LEADERBOARD_SQL)
 
 

@@ -236,6 +236,6 @@ def test_quarantine_stream_splits_valid_and_rejected(spark, small):
     spark.read.parquet(f"{small}/article_log.parquet").write.parquet(source)
     q = start_article_quarantine(spark, source, valid, dead, ckpt, available_now=True)
     q.awaitTermination(300)
-    judged = articles.article_quarantine(spark, small)
-    assert spark.read.parquet(dead).count() == judged.where("reason IS NOT NULL").count()
-    assert spark.read.parquet(valid).count() == judged.where("reason IS NULL").count()
+    marked = articles.article_quarantine(spark, small)
+    assert spark.read.parquet(dead).count() == marked.where("reason IS NOT NULL").count()
+    assert spark.read.parquet(valid).count() == marked.where("reason IS NULL").count()

@@ -1,10 +1,10 @@
-"""Stream-semantics jobs against reference SQL."""
+"""Stream-semantics jobs against equivalent SQL."""
 
 import pytest
 
 from tidemark.plans import streams, streams_sql
 
-from oracle import assert_same, duck
+from sqlcheck import assert_same, duck
 
 CASES = [
     ("watermark", streams.watermark, streams_sql.WATERMARK_SQL),
@@ -16,7 +16,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, medium, name, job, sql):
+def test_matches_equivalent_sql(spark, medium, name, job, sql):
     assert_same(job(spark, medium), duck(medium), sql)
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import types as T
 
 from tidemark.functions.text import is_blank
 
-# Fields of an article message, in contract order.
+# Fields of an article message, in wire order.
 ARTICLE_FIELDS = ("event_id", "source", "fetched_at", "headline", "body", "url", "category")
 
-# Fields of a count message, in contract order.
+# Fields of a count message, in wire order.
 COUNT_FIELDS = ("window_start", "window_end", "entity", "entity_type", "count", "trigger_at")
 
 # Every field is read as text: a number or object sent in a field keeps its

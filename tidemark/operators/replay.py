@@ -75,7 +75,7 @@ def final_watermark(mentions: DataFrame, delay: str = settings.WATERMARK_DELAY)
     return mentions.agg(F.timestamp_micros(F.max(F.unix_micros("fetched_at_ts")) - d).alias("watermark"))
 
 
-def judged_windows(
+def windows_with_lateness(
     batched: DataFrame,
     size: str = settings.WINDOW_DURATION,
     slide: str = settings.SLIDE_DURATION,
@@ -100,11 +100,11 @@ def emitted_counts(
 ) -> DataFrame:
     """Window counts the append-mode stream emits: counted mentions of windows the final watermark closed."""
     d = _delay_us(delay)
-    judged = judged_windows(batched, size, slide, delay)
+    marked = windows_with_lateness(batched, size, slide, delay)
     # The final watermark is one value, applied as a scalar subquery over the same pre-aggregated table.
     w_final = batch_window_counts(batched, size, slide).agg((F.max("latest") - d).alias("w_final")).scalar()
     counts = (
-        judged.where("counted")
+        marked.where("counted")
         .groupBy("window_start", "window_end", *KEY)
         .agg(F.sum("count").cast("long").alias("count"))
     )
@@ -118,5 +118,5 @@ def late_pairs(
     delay: str = settings.WATERMARK_DELAY,
 ) -> DataFrame:
     """Per window and name: how many mentions arrived after the window had closed."""
-    judged = judged_windows(batched, size, slide, delay).where(~F.col("counted"))
-    return judged.groupBy("window_start", "window_end", *KEY).agg(F.sum("count").cast("long").alias("late_mentions"))
+    marked = windows_with_lateness(batched, size, slide, delay).where(~F.col("counted"))
+    return marked.groupBy("window_start", "window_end", *KEY).agg(F.sum("count").cast("long").alias("late_mentions"))

@@ -52,7 +52,7 @@ def story_persistence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def article_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Article messages re-encoded with exactly the seven contract fields."""
+    """Article messages re-encoded with exactly the seven article fields."""
     return ops.encode_articles(tables.article_log(spark, root))
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the article-log jobs."""
+"""Equivalent SQL (DuckDB dialect) for the article-log jobs."""
 
 from tidemark.plans.entities_sql import TIMED_ARTICLES_CTE, WS_RE2
 

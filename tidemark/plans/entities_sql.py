@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the entity jobs, used as their test oracle.
+"""Equivalent SQL (DuckDB dialect) for the entity jobs, used by the tests to cross-check them.
 
 Each constant is one query over views named after the tables
 (``article_log``, ``recognized_spans``, ...). The shared CTE fragments spell

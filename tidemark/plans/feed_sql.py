@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed jobs."""
+"""Equivalent SQL (DuckDB dialect) for the feed jobs."""
 
 from tidemark.plans.entities_sql import WS_RE2
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the count-log and count-history jobs."""
+"""Equivalent SQL (DuckDB dialect) for the count-log and count-history jobs."""
 
 # Count messages that are JSON objects, fields as text.
 DECODED_COUNTS_CTE = r"""

@@ -18,7 +18,7 @@ from tidemark.streaming.locations import fresh_location
 
 HISTORY_COLUMNS = ("doc_id", "day", "indexed_ts", "window_start", "window_end", "entity", "entity_type", "count", "trigger_at")
 
-# Reference SQL: the history read back equals the documents with their day.
+# Equivalent SQL: the history read back equals the documents with their day.
 DAILY_INDEX_SINK_SQL = r"""SELECT doc_id, regexp_extract(index_name, '(\d{4}\.\d{2}\.\d{2})$', 1) AS day,
        indexed_ts, window_start, window_end, entity, entity_type, count, trigger_at
 FROM count_index"""

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the leaderboard over assembled star-schema articles."""
+"""Equivalent SQL (DuckDB dialect) for the leaderboard over assembled star-schema articles."""
 
 ARTICLE_VIEW_LEADERBOARD_SQL = r"""WITH sizes AS (
   SELECT (SELECT count(*) FROM documents) AS n_docs, (SELECT count(*) FROM supplier) AS n_supp,

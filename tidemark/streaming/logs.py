@@ -104,14 +104,14 @@ def start_article_quarantine(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        judged = quarantine(batch).withColumn("batch_id", F.lit(batch_id))
+        marked = quarantine(batch).withColumn("batch_id", F.lit(batch_id))
         valid = batch.join(
-            judged.where(F.col("reason").isNull()).select("part_no", "log_offset").distinct(),
+            marked.where(F.col("reason").isNull()).select("part_no", "log_offset").distinct(),
             ["part_no", "log_offset"],
             "left_semi",
         )
         valid.write.mode("append").parquet(valid_out)
-        judged.where(F.col("reason").isNotNull()).write.mode("append").parquet(dead_letter_out)
+        marked.where(F.col("reason").isNotNull()).write.mode("append").parquet(dead_letter_out)
         batch.unpersist()
 
     writer = file_log_stream(spark, article_log).writeStream.foreachBatch(write).option(

@@ -4,7 +4,7 @@ Per URL the stream keeps one value of state: the fetch time of the last kept
 article. A new article is kept when it comes at least ``gap`` after it. The
 state times out once the watermark passes ``last kept + gap``: from then on
 any on-time article of that URL is kept anyway, so the state is no longer
-needed. Articles arriving behind the watermark of an evicted URL are judged
+needed. Articles arriving behind the watermark of an evicted URL are decided
 without it.
 """
 
