@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from tidemark import settings
 from tidemark.functions.text import normalize_entity
 from tidemark.operators.extract import ENTITY_LIST
+from tidemark.workers import ship_package
 
 RAW_SPANS = T.ArrayType(
     T.StructType([T.StructField("span_text", T.StringType()), T.StructField("label", T.StringType())])
@@ -107,6 +108,7 @@ def recognize(
     types: tuple[str, ...] = settings.ENTITY_TYPES,
 ) -> DataFrame:
     """``keep`` columns plus ``entities`` (distinct typed names in order) and ``error``."""
+    ship_package(articles.sparkSession)
     schema = T.StructType(
         [f for f in articles.schema.fields if f.name in keep]
         + [T.StructField("spans", RAW_SPANS), T.StructField("error", T.StringType())]

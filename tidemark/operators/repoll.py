@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.workers import ship_package
+
 # Length of one chunk of a URL's timeline.
 DEFAULT_CHUNK_SECONDS = 3600
 
@@ -134,6 +136,7 @@ def repoll_dedup(
     small chunks while a hot URL's chunks still land in different buckets.
     """
     spark = timed.sparkSession
+    ship_package(spark)
     n = int(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
     gap = int(gap_seconds) * 1_000_000
     chunk_us = int(chunk_seconds) * 1_000_000

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark import settings
+from tidemark.workers import ship_package
 
 _STATE = T.StructType([T.StructField("last_kept_us", T.LongType())])
 
@@ -48,6 +49,7 @@ def repoll_stream(
 ) -> DataFrame:
     """A stream of timed articles with re-polls closer than ``gap_seconds`` per URL removed."""
     gap_us = int(gap_seconds) * 1_000_000
+    ship_package(timed.sparkSession)
     cols = timed.columns
     with_t = timed.withColumn("t", F.unix_micros("fetched_at_ts")).withWatermark("fetched_at_ts", delay)
     schema = T.StructType([f for f in timed.schema.fields])
