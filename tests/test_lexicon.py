@@ -90,3 +90,23 @@ def test_article_log_matches_brute_force(spark, small):
         assert [(x.entity, x.entity_type) for x in r.entities] == want
         found += len(want)
     assert found > 0
+
+
+def test_lexicon_coverage_matches_a_python_count(spark, small):
+    from tidemark.plans import articles
+
+    got = {r.entity_type: (r.recognized, r.listed, r.both) for r in entities.lexicon_coverage(spark, small).collect()}
+    recorded = {r.event_id: [(x.entity, x.entity_type) for x in r.entities]
+                for r in entities.recorded_span_extraction(spark, small).collect()}
+    listed = {r.event_id: [(x.entity, x.entity_type) for x in r.entities]
+              for r in entities.lexicon_entity_extraction(spark, small).collect()}
+    want = {}
+    for event_id in {e for e in recorded if e is not None}:
+        rec, lst = recorded[event_id], listed[event_id]
+        for name, etype in rec:
+            c = want.setdefault(etype, [0, 0, 0])
+            c[0] += 1
+            c[2] += (name, etype) in lst
+        for name, etype in lst:
+            want.setdefault(etype, [0, 0, 0])[1] += 1
+    assert got == {k: tuple(v) for k, v in want.items()}

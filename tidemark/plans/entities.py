@@ -204,3 +204,42 @@ def category_entity_mix(spark: SparkSession, root: str) -> DataFrame:
     return ments.groupBy("category", "entity_type").agg(
         F.count(F.lit(1)).alias("mentions"), F.count_distinct("entity").alias("names")
     )
+
+
+def lexicon_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How well the known-name list agrees with the recognizer, per entity type.
+
+    Per published event (copies of a record count once), the recognizer's
+    names come from the recorded spans and the list's names from matching
+    the same bounded text. ``recognized`` and ``listed`` count (event, name)
+    pairs found by each; ``both`` counts pairs found by both, so
+    ``both / recognized`` is the list's recall against the recognizer.
+    """
+    from tidemark.operators import lexicon
+    from tidemark.operators.articles import bounded_text, content
+
+    compiled = lexicon.compile_lexicon(tables.entity_lexicon(spark, root))
+    events = (
+        timed(spark, root)
+        .where(F.col("event_id").isNotNull())
+        .groupBy("event_id")
+        .agg(F.first(bounded_text(content()), ignorenulls=True).alias("text"))
+    )
+    lists = extract.entity_lists(tables.recognized_spans(spark, root))
+    per_event = extract.attach_entities(events, lists).select(
+        F.col("entities").alias("recognized"),
+        lexicon.lexicon_entities(F.col("text"), compiled).alias("listed"),
+    )
+    tagged = per_event.select(
+        F.explode(
+            F.concat(
+                F.transform("recognized", lambda e: F.struct(e["entity_type"].alias("t"), F.lit(1).alias("r"), F.array_contains(F.col("listed"), e).cast("int").alias("b"), F.lit(0).alias("l"))),
+                F.transform("listed", lambda e: F.struct(e["entity_type"].alias("t"), F.lit(0).alias("r"), F.lit(0).alias("b"), F.lit(1).alias("l"))),
+            )
+        ).alias("x")
+    )
+    return tagged.groupBy(F.col("x.t").alias("entity_type")).agg(
+        F.sum("x.r").cast("long").alias("recognized"),
+        F.sum("x.l").cast("long").alias("listed"),
+        F.sum("x.b").cast("long").alias("both"),
+    )
