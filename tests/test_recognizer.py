@@ -70,3 +70,12 @@ def test_rule_extraction_plans_have_no_python_step(spark, small):
         plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
         for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
             assert node not in plan, (job.__name__, node)
+
+
+def test_name_patterns_run_once_per_article(spark, small):
+    from tidemark.operators import lexicon
+    from tidemark.sources import tables
+
+    pattern = lexicon.compile_lexicon(tables.entity_lexicon(spark, small))[0]
+    plan = entities.lexicon_window_counts(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(pattern[:60]) == 1

@@ -71,9 +71,17 @@ def attach_entities(articles: DataFrame, lists: DataFrame) -> DataFrame:
 
 
 def explode_mentions(articles_with_entities: DataFrame, keep: tuple[str, ...] = ("part_no", "log_offset", "fetched_at_ts")) -> DataFrame:
-    """One row per article and name in its list; empty lists give no rows."""
-    return articles_with_entities.select(*keep, F.explode("entities").alias("e")).select(
-        *keep, F.col("e.entity").alias("entity"), F.col("e.entity_type").alias("entity_type")
+    """One row per article and name in its list; empty lists give no rows.
+
+    ``explode_outer`` plus a null filter gives the same rows as ``explode``,
+    but keeps the optimizer from inferring a ``size(entities) > 0`` filter
+    and pushing it below the extraction, which would run the extractor
+    twice per article.
+    """
+    return (
+        articles_with_entities.select(*keep, F.explode_outer("entities").alias("e"))
+        .where(F.col("e").isNotNull())
+        .select(*keep, F.col("e.entity").alias("entity"), F.col("e.entity_type").alias("entity_type"))
     )
 
 
