@@ -163,3 +163,18 @@ def test_name_lists_keep_first_position_and_both_types(spark):
     )
     got = {r.event_id: [(x.entity, x.entity_type) for x in r.entities] for r in extract.entity_lists(spans).collect()}
     assert got == {"e": [("Acme", "ORG"), ("Acme", "PRODUCT")], "f": []}
+
+
+def test_counts_do_not_depend_on_partitioning(spark, small):
+    from tidemark.plans import entities
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "7", "32"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            rows = entities.windowed_counts(spark, small).collect()
+            results.append(sorted(tuple(r) for r in rows))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1] == results[2]

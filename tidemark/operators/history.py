@@ -116,5 +116,20 @@ def day_range_predicate(day_col: str, start=None, end=None) -> Column | None:
     return pred
 
 
+def index_name_range_predicate(name_col: str, start=None, end=None) -> Column | None:
+    """A predicate on ``entity-counts-yyyy.MM.dd`` names keeping every day the range touches.
+
+    Index names sort by day, so this is a plain string range that Parquet
+    min/max statistics can use to skip row groups of a flat index table.
+    """
+    pred = None
+    if start is not None:
+        pred = F.col(name_col) >= index_name(index_day(utc_instant(start)))
+    if end is not None:
+        p = F.col(name_col) <= index_name(index_day(utc_instant(end)))
+        pred = p if pred is None else pred & p
+    return pred
+
+
 def utc_day_of(ts: Column | str) -> Column:
     return utc_date(ts)

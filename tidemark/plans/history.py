@@ -98,9 +98,9 @@ def time_range_filter(
 ) -> DataFrame:
     """Stored documents with ``start <= indexed_ts < end`` that meet the optional condition."""
     idx = _index(spark, root)
-    pred = ops.day_range_predicate("day", start, end)
+    pred = ops.index_name_range_predicate("index_name", start, end)
     if pred is not None:
-        idx = idx.withColumn("day", ops.day_of_index_name("index_name")).where(pred)
+        idx = idx.where(pred)
     out = report.in_time_range(idx, "indexed_ts", start, end, condition)
     return out.select("doc_id", "indexed_ts", "entity", "entity_type", "count")
 
