@@ -22,14 +22,34 @@ from tidemark import settings
 from tidemark.operators import extract
 from tidemark.operators.articles import timed_articles
 from tidemark.operators.windows import KEY, encode_counts, format_counts
+from tidemark.streaming.locations import shared_folder
 from tidemark.streaming.logs import file_log_stream
 
 MENTION_COLS = ("part_no", "log_offset", "fetched_at_ts")
 
 
-def mention_stream(log: DataFrame, spans: DataFrame) -> DataFrame:
-    """Mentions of a stream of log records, names taken from recorded spans (a static table)."""
-    return extract.mentions_from_spans(timed_articles(log), spans, MENTION_COLS)
+def name_lists_snapshot(spans: DataFrame) -> DataFrame:
+    """Per-event name lists from recorded spans, computed once and checkpointed.
+
+    A stream-static join re-reads its static side every micro-batch; joining
+    against this snapshot keeps each batch from re-aggregating the whole
+    span table. Spans recorded after the snapshot are not seen.
+    """
+    shared_folder(spans.sparkSession)
+    return extract.entity_lists(spans).checkpoint(eager=True)
+
+
+def mention_stream(log: DataFrame, spans: DataFrame, lists: DataFrame | None = None) -> DataFrame:
+    """Mentions of a stream of log records, names taken from recorded spans (a static table).
+
+    ``lists`` (from :func:`name_lists_snapshot`) replaces the per-batch
+    aggregation of ``spans`` when given.
+    """
+    timed = timed_articles(log)
+    if lists is None:
+        return extract.mentions_from_spans(timed, spans, MENTION_COLS)
+    joined = timed.select(*MENTION_COLS, "event_id").join(lists, on="event_id", how="inner")
+    return extract.explode_mentions(joined, MENTION_COLS)
 
 
 def window_count_stream(
@@ -59,16 +79,19 @@ def start_entity_counts(
     available_now: bool = False,
     as_messages: bool = False,
     max_files_per_trigger: int | None = None,
+    snapshot_spans: bool = True,
 ) -> StreamingQuery:
     """Start the count stream over a landed article log, appending finished windows to ``out``.
 
     With ``as_messages`` the rows are the count topic's ``topic, value``
     JSON messages (the Kafka sink takes the same rows); otherwise they are
     typed window counts. Mentions dropped as late are reported in each
-    progress event's ``numRowsDroppedByWatermark``.
+    progress event's ``numRowsDroppedByWatermark``. With ``snapshot_spans``
+    the span table is turned into name lists once, at start.
     """
     log = file_log_stream(spark, article_log, max_files_per_trigger)
-    counts = window_count_stream(mention_stream(log, spans), size, slide, delay)
+    lists = name_lists_snapshot(spans) if snapshot_spans else None
+    counts = window_count_stream(mention_stream(log, spans, lists), size, slide, delay)
     if as_messages:
         counts = encode_counts(format_counts(counts))
     writer = (
