@@ -77,10 +77,6 @@ def bounded_text(text: Column | str, limit: int = settings.TEXT_LIMIT) -> Column
     return F.when(is_blank(col), F.lit(None).cast("string")).otherwise(code_point_prefix(col, limit))
 
 
-def with_content(articles: DataFrame) -> DataFrame:
-    return articles.withColumn("content", content())
-
-
 def quarantine(log: DataFrame) -> DataFrame:
     """Every record with the first reason it is invalid, or null when valid.
 

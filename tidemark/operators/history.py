@@ -14,7 +14,7 @@ from tidemark.functions.codec import (
     utf8_text,
     whole_number,
 )
-from tidemark.functions.times import index_day, parse_trigger_time, utc_date, utc_instant
+from tidemark.functions.times import index_day, parse_trigger_time, utc_instant
 
 TEXT_FIELDS = ("window_start", "window_end", "entity", "entity_type", "trigger_at")
 HISTORY_KEY = ("window_start", "window_end", "entity", "entity_type")
@@ -129,7 +129,3 @@ def index_name_range_predicate(name_col: str, start=None, end=None) -> Column |
         p = F.col(name_col) <= index_name(index_day(utc_instant(end)))
         pred = p if pred is None else pred & p
     return pred
-
-
-def utc_day_of(ts: Column | str) -> Column:
-    return utc_date(ts)

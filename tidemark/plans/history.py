@@ -12,9 +12,6 @@ from tidemark.operators import report
 from tidemark.operators.windows import encode_counts as encode_count_records
 from tidemark.sources import tables
 
-INDEX_COLUMNS = ("doc_id", "day", "indexed_ts", "window_start", "window_end", "entity", "entity_type", "count", "trigger_at")
-
-
 def _decoded(spark: SparkSession, root: str) -> DataFrame:
     return ops.decode_counts(tables.count_log(spark, root))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.history import HISTORY_KEY, decode_counts, index_counts, latest_per_key
+from tidemark.operators.history import HISTORY_KEY, decode_counts, index_counts
 from tidemark.streaming.locations import shared_folder
 from tidemark.streaming.logs import file_log_stream
 
@@ -108,7 +108,3 @@ def write_replay(counts: DataFrame, base: str, run_name: str) -> str:
         raise FileExistsError(f"{path} exists; a replay always goes to a new location")
     counts.write.mode("errorifexists").parquet(path)
     return path
-
-
-def latest_history(indexed: DataFrame) -> DataFrame:
-    return latest_per_key(indexed)
