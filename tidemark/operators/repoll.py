@@ -134,6 +134,9 @@ def repoll_dedup(
     Work is grouped into ``buckets`` (default: the session's shuffle
     partitions) by a hash of (url, chunk), so one Python call handles many
     small chunks while a hot URL's chunks still land in different buckets.
+    A bucket is held in memory as one pandas frame of five narrow columns;
+    on large inputs choose ``buckets`` so each holds at most a few million
+    articles (for example, input rows / 2,000,000).
     """
     spark = timed.sparkSession
     ship_package(spark)
