@@ -55,3 +55,33 @@ def test_time_range_prunes_days_of_partitioned_history(spark, medium, scratch):
     assert "PartitionFilters" in plan and "day" in plan
     days = {r.day for r in df.select("day").distinct().collect()}
     assert days <= {"2026.03.05", "2026.03.06"}
+
+
+def test_time_range_reaches_the_scan(spark, medium):
+    before = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        df = history.time_range_filter(spark, medium, start="2026-03-05 00:00:00", end="2026-03-06 00:00:00")
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", before)
+    scan = [line for line in plan.split("\n") if "FileScan" in line][0]
+    assert "GreaterThanOrEqual(index_name,entity-counts-2026.03.05)" in scan
+    assert "LessThanOrEqual(index_name,entity-counts-2026.03.06)" in scan
+    assert "ReadSchema: struct<doc_id:string,index_name:string,indexed_ts:timestamp,entity:string,entity_type:string,count:bigint>" in scan
+
+
+def test_replays_never_overwrite(spark, medium, scratch):
+    import os
+
+    import pytest
+
+    from tidemark.plans import entities
+    from tidemark.streaming.history import write_replay
+
+    base = os.path.join(scratch, "replays")
+    counts = entities.article_replay(spark, medium)
+    path = write_replay(counts, base, "run-1")
+    assert spark.read.parquet(path).count() == counts.count()
+    with pytest.raises(FileExistsError):
+        write_replay(counts, base, "run-1")
