@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tidemark import settings
 from tidemark.functions.times import utc_hour
 from tidemark.operators.windows import KEY
+from tidemark.streaming.locations import shared_folder
 
 
 def _delay_us(delay: str) -> int:
@@ -75,18 +76,31 @@ def final_watermark(mentions: DataFrame, delay: str = settings.WATERMARK_DELAY)
     return mentions.agg(F.timestamp_micros(F.max(F.unix_micros("fetched_at_ts")) - d).alias("watermark"))
 
 
-def windows_with_lateness(
+def materialized_batch_counts(
     batched: DataFrame,
     size: str = settings.WINDOW_DURATION,
     slide: str = settings.SLIDE_DURATION,
+) -> DataFrame:
+    """:func:`batch_window_counts`, checkpointed to the shared folder.
+
+    The watermarks, the counts and the final watermark all read it; the
+    checkpoint makes sure the article log is decoded and joined once, and
+    cuts the lineage so a lost executor does not replay the whole log.
+    """
+    shared_folder(batched.sparkSession)
+    return batch_window_counts(batched, size, slide).checkpoint(eager=True)
+
+
+def windows_with_lateness(
+    counts: DataFrame,
     delay: str = settings.WATERMARK_DELAY,
 ) -> DataFrame:
     """Per (micro-batch, window, name, type): the mentions and ``counted``, false when they came too late.
 
-    The per-batch watermarks join as a small table (one row per batch),
-    which the planner broadcasts once it has seen its size.
+    ``counts`` is the output of :func:`batch_window_counts`. The per-batch
+    watermarks join as a small table (one row per batch), which the planner
+    broadcasts once it has seen its size.
     """
-    counts = batch_window_counts(batched, size, slide)
     marks = watermarks(counts, delay).select("batch", "w_before")
     counted = F.col("w_before").isNull() | (F.unix_micros("window_end") > F.col("w_before"))
     return counts.join(marks, on="batch", how="inner").withColumn("counted", counted)
@@ -100,9 +114,10 @@ def emitted_counts(
 ) -> DataFrame:
     """Window counts the append-mode stream emits: counted mentions of windows the final watermark closed."""
     d = _delay_us(delay)
-    marked = windows_with_lateness(batched, size, slide, delay)
+    counts_in = materialized_batch_counts(batched, size, slide)
+    marked = windows_with_lateness(counts_in, delay)
     # The final watermark is one value, applied as a scalar subquery over the same pre-aggregated table.
-    w_final = batch_window_counts(batched, size, slide).agg((F.max("latest") - d).alias("w_final")).scalar()
+    w_final = counts_in.agg((F.max("latest") - d).alias("w_final")).scalar()
     counts = (
         marked.where("counted")
         .groupBy("window_start", "window_end", *KEY)
@@ -118,5 +133,5 @@ def late_pairs(
     delay: str = settings.WATERMARK_DELAY,
 ) -> DataFrame:
     """Per window and name: how many mentions arrived after the window had closed."""
-    marked = windows_with_lateness(batched, size, slide, delay).where(~F.col("counted"))
+    marked = windows_with_lateness(materialized_batch_counts(batched, size, slide), delay).where(~F.col("counted"))
     return marked.groupBy("window_start", "window_end", *KEY).agg(F.sum("count").cast("long").alias("late_mentions"))
