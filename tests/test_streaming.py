@@ -239,3 +239,17 @@ def test_quarantine_stream_splits_valid_and_rejected(spark, small):
     marked = articles.article_quarantine(spark, small)
     assert spark.read.parquet(dead).count() == marked.where("reason IS NOT NULL").count()
     assert spark.read.parquet(valid).count() == marked.where("reason IS NULL").count()
+
+
+def test_restart_with_another_window_is_refused(spark):
+    import pytest
+
+    base = tempfile.mkdtemp(prefix="shape-")
+    source, out, ckpt = (os.path.join(base, p) for p in ("source", "out", "ckpt"))
+    steps, spans = _script(spark, base)
+    spark.createDataFrame(steps[0], LOG_SCHEMA).write.parquet(os.path.join(source, "step=0"))
+    count_stream.start_entity_counts(spark, source, spans, out, ckpt, available_now=True).awaitTermination(300)
+    # The same shape resumes; another window length does not.
+    count_stream.start_entity_counts(spark, source, spans, out, ckpt, available_now=True).awaitTermination(300)
+    with pytest.raises(ValueError, match="belongs to a query"):
+        count_stream.start_entity_counts(spark, source, spans, out, ckpt, size="5 minutes", available_now=True)

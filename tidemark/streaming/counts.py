@@ -67,6 +67,30 @@ def window_count_stream(
     )
 
 
+def ensure_query_shape(spark: SparkSession, checkpoint: str, shape: dict[str, str]) -> None:
+    """Record the query's shape next to its state, and refuse to resume a different one.
+
+    Spark checks the schema of stored state but not, for example, the
+    window length, so resuming with another window would silently mix old
+    and new state. The shape is stored as a one-row table inside the
+    checkpoint folder on first start.
+    """
+    from pyspark.errors import AnalysisException
+
+    path = checkpoint.rstrip("/") + "/query_shape"
+    wanted = dict(sorted(shape.items()))
+    try:
+        stored = spark.read.json(path).first()
+    except AnalysisException:
+        stored = None
+    if stored is None:
+        spark.createDataFrame([wanted]).coalesce(1).write.mode("errorifexists").json(path)
+        return
+    found = {k: stored[k] for k in stored.asDict()}
+    if found != wanted:
+        raise ValueError(f"checkpoint {checkpoint} belongs to a query with {found}; this one is {wanted}")
+
+
 def start_entity_counts(
     spark: SparkSession,
     article_log: str,
@@ -89,6 +113,11 @@ def start_entity_counts(
     progress event's ``numRowsDroppedByWatermark``. With ``snapshot_spans``
     the span table is turned into name lists once, at start.
     """
+    ensure_query_shape(
+        spark,
+        checkpoint,
+        {"query": "entity_counts", "size": size, "slide": slide, "delay": delay, "messages": str(as_messages)},
+    )
     log = file_log_stream(spark, article_log, max_files_per_trigger)
     lists = name_lists_snapshot(spans) if snapshot_spans else None
     counts = window_count_stream(mention_stream(log, spans, lists), size, slide, delay)
