@@ -52,14 +52,15 @@ def entity_lists(spans: DataFrame, types: tuple[str, ...] = settings.ENTITY_TYPE
 
     An event whose spans all drop keeps its row with an empty list. The list
     per event is bounded by the recognizer's text limit, so collecting it
-    per key never grows with the corpus.
+    per key never grows with the corpus; ``collect_set`` also collapses
+    stored copies of a span inside each task, before the shuffle.
     """
     keep = F.col("label").isin(*types) & (F.col("entity") != "")
     item = F.struct("span_no", "entity", F.col("label").alias("entity_type"))
     return (
         spans.select("event_id", "span_no", "label", normalize_entity("span_text").alias("entity"))
         .groupBy("event_id")
-        .agg(F.collect_list(F.when(keep, item)).alias("items"))
+        .agg(F.collect_set(F.when(keep, item)).alias("items"))
         .select("event_id", distinct_in_order(F.col("items"), "span_no").alias("entities"))
     )
 
