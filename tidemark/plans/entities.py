@@ -188,7 +188,7 @@ def extract_isolated(spark: SparkSession, root: str, fail_on: frozenset[str] = f
     recorded = (
         tables.recognized_spans(spark, root)
         .groupBy("event_id")
-        .agg(F.collect_list(F.struct("span_no", "span_text", "label")).alias("recorded"))
+        .agg(F.collect_set(F.struct("span_no", "span_text", "label")).alias("recorded"))
     )
     rows = arts.join(recorded, on="event_id", how="left")
     return recognize(rows, RecordedSpans(fail_on)).select("part_no", "log_offset", "event_id", "entities", "error")
