@@ -73,3 +73,29 @@ def test_repoll_matches_brute_force_on_article_log(spark, medium):
     rows = sorted([tuple(r) for r in got.collect()], key=lambda r: (str(r[1]), r[2], r[0]))
     assert len(rows) == len(want)
     assert [(r[1], r[2]) for r in rows] == [(r[1], r[2]) for r in want]
+
+
+def test_repoll_random_timelines_match_brute_force(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    base = dt.datetime(2024, 1, 1)
+    row = st.tuples(
+        st.sampled_from(["u1", "u2", "u3", None]),
+        st.integers(min_value=0, max_value=4 * 3600),
+        st.integers(min_value=0, max_value=40),
+    )
+
+    @settings(max_examples=3, deadline=None)
+    @given(st.lists(row, min_size=1, max_size=300))
+    def check(items):
+        rows = [(f"e{n:03d}", url, base + dt.timedelta(seconds=sec)) for url, sec, n in items]
+        df = spark.createDataFrame(rows, "event_id string, url string, fetched_at_ts timestamp")
+        got = sorted(
+            [(r.event_id, r.url, r.fetched_at_ts) for r in repoll_dedup(df, 120, chunk_seconds=600).collect()],
+            key=lambda r: (str(r[1]), r[2], r[0]),
+        )
+        want = brute_force_repoll(rows, dt.timedelta(seconds=120))
+        assert [(r[1], r[2], r[0]) for r in got] == [(r[1], r[2], r[0]) for r in want]
+
+    check()

@@ -110,3 +110,28 @@ def test_lexicon_coverage_matches_a_python_count(spark, small):
         for name, etype in lst:
             want.setdefault(etype, [0, 0, 0])[1] += 1
     assert got == {k: tuple(v) for k, v in want.items()}
+
+
+def test_random_texts_match_brute_force(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # A made-up list with overlapping, punctuated and multi-word terms.
+    terms = [("New York", "GPE"), ("New York Times", "ORG"), ("York", "GPE"), ("AT&T", "ORG"), ("A.B.", "ORG"),
+             ("3M", "ORG"), ("Acme", "ORG"), ("Acme", "PRODUCT"), ("Acme Labs", "ORG"), ("Zürich", "GPE")]
+    lex = spark.createDataFrame([(i, t, e) for i, (t, e) in enumerate(terms)], "term_id long, term string, entity_type string")
+    compiled = lexicon.compile_lexicon(lex)
+    pieces = st.sampled_from(
+        ["new york", "NEW  YORK times", "york", "Yorkshire", "at&t", "a.b.", "3m", "13m", "acme", "ACME labs",
+         "acmes", "zürich", "ZÜRICH", "the", "and", ",", ".", "(", ")", "\n", "  ", "-", "x"]
+    )
+
+    @settings(max_examples=3, deadline=None)
+    @given(st.lists(st.lists(pieces, min_size=0, max_size=25).map(" ".join), min_size=60, max_size=60))
+    def check(texts):
+        df = spark.createDataFrame([(t,) for t in texts], "t string")
+        got = [r.e for r in df.select(lexicon.lexicon_entities(F.col("t"), compiled).alias("e")).collect()]
+        for g, t in zip(got, texts):
+            assert [(x.entity, x.entity_type) for x in g] == brute_force(t, terms), t
+
+    check()
