@@ -253,3 +253,45 @@ def test_restart_with_another_window_is_refused(spark):
     count_stream.start_entity_counts(spark, source, spans, out, ckpt, available_now=True).awaitTermination(300)
     with pytest.raises(ValueError, match="belongs to a query"):
         count_stream.start_entity_counts(spark, source, spans, out, ckpt, size="5 minutes", available_now=True)
+
+
+def test_replay_equals_stream_on_random_arrivals(spark):
+    import random
+
+    from tidemark.operators import extract
+    from tidemark.operators.articles import timed_articles
+
+    rng = random.Random(11)
+    base = tempfile.mkdtemp(prefix="random-stream-")
+    source, out, ckpt = (os.path.join(base, p) for p in ("source", "out", "ckpt"))
+    names = ["A", "B", "C", "D"]
+    spans, batches, offset = [], [], 0
+    for step in range(5):
+        rows = []
+        for _ in range(rng.randint(5, 25)):
+            # Made-up arrivals: fetch times drift forward with the batches, some arrive late.
+            when = DAY + dt.timedelta(seconds=rng.randint(0, 600) + step * 300 - rng.choice([0, 0, 0, 400]))
+            event_id = f"r{offset}"
+            rows.append((offset, step % 3, DAY + dt.timedelta(hours=step), None, _article(event_id, when)))
+            for k, name in enumerate(rng.sample(names, rng.randint(0, 2))):
+                spans.append((event_id, k, name, rng.choice(["ORG", "PERSON"]), 0, 1))
+            offset += 1
+        batches.append(rows)
+    spans_df = spark.createDataFrame(
+        spans, "event_id string, span_no int, span_text string, label string, start_char int, end_char int"
+    )
+    # The real stream: each batch lands, then one run on the same checkpoint.
+    for step, rows in enumerate(batches):
+        spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(os.path.join(source, f"step={step}"))
+        count_stream.start_entity_counts(spark, source, spans_df, out, ckpt, available_now=True).awaitTermination(300)
+    got = {(r.window_start, r.entity, r.entity_type, r["count"]) for r in spark.read.parquet(out).collect()}
+    # The batch replay over the whole log, micro-batches being the hours of arrival.
+    log = spark.createDataFrame([r for rows in batches for r in rows], LOG_SCHEMA)
+    ments = extract.mentions_from_spans(
+        timed_articles(log, keep=("part_no", "log_offset", "log_ts")), spans_df, ("part_no", "log_offset", "log_ts", "fetched_at_ts")
+    )
+    want = {
+        (r.window_start, r.entity, r.entity_type, r["count"])
+        for r in replay.emitted_counts(replay.hourly_batches(ments)).collect()
+    }
+    assert got and got == want
