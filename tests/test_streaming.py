@@ -86,9 +86,7 @@ def test_scripted_stream_emits_final_windows_once(spark):
         # Each step is a new run on the same checkpoint: a stop and restart every batch.
         q = count_stream.start_entity_counts(spark, source, spans, out, ckpt, available_now=True)
         q.awaitTermination(300)
-        for p in q.recentProgress:
-            for op in p.get("stateOperators", []):
-                dropped += op.get("numRowsDroppedByWatermark", 0)
+        dropped += sum(n for _, n in count_stream.dropped_by_watermark(q))
         assert _emitted(spark, out) == expected_after[i], i
     assert dropped == 2
 

@@ -158,3 +158,16 @@ def start_running_counts(
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def dropped_by_watermark(query: StreamingQuery) -> list[tuple[int, int]]:
+    """``(batch id, late rows dropped)`` for each recent micro-batch of a stateful query.
+
+    Spark counts dropped rows after the partial aggregation, so a late
+    mention counts once per late window group it would have fed.
+    """
+    out = []
+    for progress in query.recentProgress:
+        dropped = sum(op.get("numRowsDroppedByWatermark", 0) for op in progress.get("stateOperators", []))
+        out.append((progress["batchId"], dropped))
+    return out
