@@ -85,3 +85,27 @@ def test_replays_never_overwrite(spark, medium, scratch):
     assert spark.read.parquet(path).count() == counts.count()
     with pytest.raises(FileExistsError):
         write_replay(counts, base, "run-1")
+
+
+def test_surge_uses_the_seven_days_before_with_missing_days_as_zero(spark, scratch):
+    import datetime as dt
+    import os
+
+    from tidemark.plans import history as jobs
+
+    rows, n = [], 0
+    start = dt.datetime(2026, 3, 1, 12)
+    # Made-up daily totals: X is flat then spikes; Y is flat; Z appears once after a quiet week.
+    for day in range(8):
+        for name, total in (("X", 20 if day == 7 else 2), ("Y", 3)):
+            ts = start + dt.timedelta(days=day)
+            rows.append((f"d{n:05d}", "entity-counts-" + ts.strftime("%Y.%m.%d"), ts, name, total))
+            n += 1
+    ts = start + dt.timedelta(days=9)
+    rows.append((f"d{n:05d}", "entity-counts-" + ts.strftime("%Y.%m.%d"), ts, "Z", 6))
+    folder = os.path.join(scratch, "surge")
+    spark.createDataFrame(rows, "doc_id string, index_name string, indexed_ts timestamp, entity string, count long").write.mode(
+        "overwrite"
+    ).parquet(os.path.join(folder, "count_index.parquet"))
+    got = {(r.day, r.entity): (r.total, round(r.baseline, 4)) for r in jobs.entity_surge(spark, folder).collect()}
+    assert got == {("2026.03.08", "X"): (20, 2.0), ("2026.03.10", "Z"): (6, 0.0)}
