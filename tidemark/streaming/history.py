@@ -34,29 +34,36 @@ def start_count_indexing(
 ) -> StreamingQuery:
     """Consume the count log from the earliest record into the day-partitioned history.
 
-    Each micro-batch is decoded, coerced and stamped, appended to the
-    history (the file sink commits each batch exactly once) and, for
-    operators, also printed to the console. Undecodable records are set
-    aside in a ``rejects`` folder next to the history.
+    The history is written by a file sink partitioned by ``day``: each
+    micro-batch is committed exactly once through the sink's log, and
+    readers of the folder only see committed batches. A second query, with
+    its own checkpoint, sets undecodable records aside in a ``rejects``
+    folder next to the history and, for operators, prints the indexed rows
+    to the console. Returns the history query.
     """
     log = file_log_stream(spark, count_log)
+    indexed = index_counts(decode_counts(log)).select(*HISTORY_COLUMNS)
     rejects_path = os.path.join(os.path.dirname(history_path.rstrip("/")), "rejects")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        indexed = index_counts(decode_counts(batch)).select(*HISTORY_COLUMNS)
-        append_history(indexed.withColumn("batch_id", F.lit(batch_id)), history_path)
+    def mirror(batch: DataFrame, batch_id: int) -> None:
         from tidemark.operators.history import undecodable_counts
 
         undecodable_counts(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(rejects_path)
         if console:
-            indexed.show(20, truncate=False)
-        batch.unpersist()
+            index_counts(decode_counts(batch)).select(*HISTORY_COLUMNS).show(20, truncate=False)
 
-    writer = log.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    history = (
+        indexed.writeStream.format("parquet")
+        .partitionBy("day")
+        .outputMode("append")
+        .option("checkpointLocation", os.path.join(checkpoint, "history"))
+    )
+    side = log.writeStream.foreachBatch(mirror).option("checkpointLocation", os.path.join(checkpoint, "mirror"))
     if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+        history = history.trigger(availableNow=True)
+        side = side.trigger(availableNow=True)
+    side.start()
+    return history.start(history_path)
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
