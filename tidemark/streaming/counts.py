@@ -14,6 +14,8 @@ Spark refuses to resume an incompatible state.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -143,8 +145,9 @@ def start_running_counts(
 ) -> StreamingQuery:
     """Running mention counts per (name, type) since the start, in update mode.
 
-    Each trigger appends only the keys whose count changed, with their new
-    totals and the batch id, so the last row per key is its current count.
+    Each trigger writes only the keys whose count changed, with their new
+    totals, into its own ``batch_id=N`` folder (rewritten if the batch is
+    retried), so the last row per key is its current count.
     The counts live in the checkpoint's state store; there is no window, so
     state grows with the number of distinct names, not with time.
     """
@@ -152,7 +155,8 @@ def start_running_counts(
     counts = mention_stream(log, spans).groupBy(*KEY).agg(F.count(F.lit(1)).alias("count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(out)
+        # One folder per batch, overwritten if the batch is retried: each trigger lands exactly once.
+        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:

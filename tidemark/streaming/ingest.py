@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,15 +31,11 @@ def publish_batch(polls: DataFrame, out: str, batch_id: int) -> None:
     polls.persist()
     items = ingest.scan_items(polls, ("poll_id", "polled_at"))
     articles = ingest.assign_event_ids(ingest.normalize_articles(items)).persist()
-    ingest.encode_articles_for_log(articles).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
-        os.path.join(out, "article_log")
-    )
-    ingest.feed_rejects(polls).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
-        os.path.join(out, "rejects")
-    )
-    ingest.ingest_stats(polls).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
-        os.path.join(out, "ingest_stats")
-    )
+    # One folder per batch, overwritten if the batch is retried, so each batch lands exactly once.
+    part = f"batch_id={batch_id}"
+    ingest.encode_articles_for_log(articles).write.mode("overwrite").parquet(os.path.join(out, "article_log", part))
+    ingest.feed_rejects(polls).write.mode("overwrite").parquet(os.path.join(out, "rejects", part))
+    ingest.ingest_stats(polls).write.mode("overwrite").parquet(os.path.join(out, "ingest_stats", part))
     articles.unpersist()
     polls.unpersist()
 
