@@ -104,14 +104,16 @@ def start_article_quarantine(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        marked = quarantine(batch).withColumn("batch_id", F.lit(batch_id))
+        marked = quarantine(batch)
         valid = batch.join(
             marked.where(F.col("reason").isNull()).select("part_no", "log_offset").distinct(),
             ["part_no", "log_offset"],
             "left_semi",
         )
-        valid.write.mode("append").parquet(valid_out)
-        marked.where(F.col("reason").isNotNull()).write.mode("append").parquet(dead_letter_out)
+        # One folder per batch, overwritten if the batch is retried, so each batch lands exactly once.
+        part = f"batch_id={batch_id}"
+        valid.write.mode("overwrite").parquet(f"{valid_out.rstrip('/')}/{part}")
+        marked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{dead_letter_out.rstrip('/')}/{part}")
         batch.unpersist()
 
     writer = file_log_stream(spark, article_log).writeStream.foreachBatch(write).option(
