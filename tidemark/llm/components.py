@@ -1,0 +1,41 @@
+"""Connected components of a large link table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Component of every node that has a link: ``node``, ``component`` (its smallest node).
+
+    ``links`` has two bigint columns ``a`` and ``b``; order, repeats, nulls and
+    self-links do not matter. Alternates two rewrites until nothing changes:
+    every node's larger neighbours, then its smaller ones, are re-attached to
+    its smallest neighbour. Links stay as many as there are nodes, and the
+    number of passes grows with the logarithm of the longest chain. Minima are
+    combined before each shuffle, so a node with very many links is no
+    bottleneck. Each pass is checkpointed.
+    """
+    up = (
+        links.where("a <> b")
+        .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+        .distinct()
+        .checkpoint()
+    )
+    state = None
+    while True:
+        # Larger neighbours of each node go to the smallest neighbour (or the node itself).
+        both = up.union(up.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        # Then each node's smaller neighbours, and the node, go to the smallest of them.
+        low = large.groupBy("u").agg(F.min("v").alias("m"))
+        moved = large.join(low, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        up = low.select("u", F.col("m").alias("v")).union(moved).distinct().checkpoint()
+        now = up.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    roots = up.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return up.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
