@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.samples import bounded_sample
-from tidemark.llm.textarrays import TextRun, text_runs, triples
+from tidemark.llm.textarrays import TextRun, distinct, grouped, text_runs, triples
 from tidemark.workers import ship_package
 
 SAMPLE_ROWS = 50_000
@@ -53,6 +53,8 @@ def _run_counts(run: TextRun) -> np.ndarray:
     """One row of ``COUNTS`` for each text of a run."""
     data, bounds = run.data, run.bounds
     out = np.zeros((len(run), len(COUNTS)), dtype=np.int64)
+    if not len(data):
+        return out
     out[:, 0] = np.diff(run.word_bounds)
     # Code points in words: bytes that are no white space and do not continue a character.
     space = _table(b"\x20\x09\x0a\x0b\x0c\x0d")
@@ -63,7 +65,7 @@ def _run_counts(run: TextRun) -> np.ndarray:
 
     # Lines that hold a word, hashed whole.
     breaks = np.flatnonzero(data == 0x0A)
-    start = np.union1d(bounds[:-1], breaks + 1)
+    start = distinct(np.concatenate((bounds[:-1], breaks + 1)))
     start = start[start < len(data)]
     end = np.append(start[1:], len(data))
     end = end - ((end > start) & (data[end - 1] == 0x0A))
@@ -76,11 +78,11 @@ def _run_counts(run: TextRun) -> np.ndarray:
     for i in range(len(run)):
         own = lines[line_bounds[i] : line_bounds[i + 1]]
         out[i, 5] = len(own)
-        out[i, 3] = len(own) - len(np.unique(own)) if len(own) > 1 else 0
+        out[i, 3] = len(own) - len(distinct(own)) if len(own) > 1 else 0
         own = words[run.word_bounds[i] : run.word_bounds[i + 1]]
         if len(own) > 3:
-            _, which, times = np.unique(triples(own), return_inverse=True, return_counts=True)
-            again = times[which] > 1
+            _, _, which = grouped(triples(own))
+            again = np.bincount(which)[which] > 1
             covered = np.zeros(len(own), dtype=bool)
             for shift in range(3):
                 covered[shift : len(own) - 2 + shift] |= again

@@ -81,7 +81,8 @@ def restore(token: str, model: CharacterModel) -> str:
         readings = [(c, _SWAP) for c in STANDS_FOR.get(sign, "")]
         if sign in SEPARATORS:
             readings.append(("", _DROP))
-        if i and sign == token[i - 1]:
+        # Two equal letters are ordinary spelling; in a longer run some are there for effect.
+        if i and sign == token[i - 1] and sign * 3 in token[max(0, i - 2) : i + 3]:
             readings.append(("", _DROP))
         if sign not in SEPARATORS and sign not in STANDS_FOR:
             readings.append((sign, 0.0))
