@@ -99,12 +99,17 @@ def test_surge_uses_the_seven_days_before_with_missing_days_as_zero(spark, scrat
     for day in range(8):
         for name, total in (("X", 20 if day == 7 else 2), ("Y", 3)):
             ts = start + dt.timedelta(days=day)
-            rows.append((f"d{n:05d}", "entity-counts-" + ts.strftime("%Y.%m.%d"), ts, name, total))
-            n += 1
+            # Stored again two days later, as a replay does.
+            for stored in (ts, ts + dt.timedelta(days=2)):
+                rows.append((f"d{n:05d}", stored, str(ts), str(ts), name, "ORG", total))
+                n += 1
     ts = start + dt.timedelta(days=9)
-    rows.append((f"d{n:05d}", "entity-counts-" + ts.strftime("%Y.%m.%d"), ts, "Z", 6))
+    rows.append((f"d{n:05d}", ts, str(ts), str(ts), "Z", "ORG", 6))
     folder = os.path.join(scratch, "surge")
-    spark.createDataFrame(rows, "doc_id string, index_name string, indexed_ts timestamp, entity string, count long").write.mode(
+    spark.createDataFrame(rows, 
+        "doc_id string, indexed_ts timestamp, window_start string, window_end string, entity string, "
+        "entity_type string, count long",
+    ).write.mode(
         "overwrite"
     ).parquet(os.path.join(folder, "count_index.parquet"))
     got = {(r.day, r.entity): (r.total, round(r.baseline, 4)) for r in jobs.entity_surge(spark, folder).collect()}

@@ -53,6 +53,18 @@ def brute_force(text, terms):
     return out
 
 
+def _found(df, lex):
+    """Name lists in the order of the texts (column ``n``)."""
+    return lexicon.attach_listed_entities(df, F.col("t"), lex, out="e").orderBy("n").collect()
+
+
+def test_long_list(spark):
+    # Made-up names, far more than fit into one expression.
+    lex = spark.range(250_000).selectExpr("id AS term_id", "concat('Name ', id) AS term", "'ORG' AS entity_type")
+    df = spark.createDataFrame([(0, "name 7 and NAME 249999, not name 250000")], "n int, t string")
+    assert [x.entity for x in _found(df, lex)[0].e] == ["Name 7", "Name 249999"]
+
+
 def test_built_rows(spark):
     # Names and sentences made up for the test.
     lex = spark.createDataFrame(
@@ -60,15 +72,14 @@ def test_built_rows(spark):
          (5, "Acme", "ORG"), (6, "Acme", "PRODUCT"), (7, " acme ", "ORG"), (8, "Monday", "DATE")],
         "term_id long, term string, entity_type string",
     )
-    compiled = lexicon.compile_lexicon(lex)
     texts = [
         "The New\n York  Times said AT&T and acme met in new york on Monday.",
         "Yorkshire is not York; AcmeCo is not Acme, but (acme) is.",
         "   ",
         None,
     ]
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = [r.e for r in df.select(lexicon.lexicon_entities(F.col("t"), compiled).alias("e")).collect()]
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, t string")
+    got = [r.e for r in _found(df, lex)]
     terms = [(r.term, r.entity_type) for r in lex.collect() if r.entity_type != "DATE"]
     for g, t in zip(got, texts):
         assert [(x.entity, x.entity_type) for x in g] == brute_force(t, terms)
@@ -120,7 +131,6 @@ def test_random_texts_match_brute_force(spark):
     terms = [("New York", "GPE"), ("New York Times", "ORG"), ("York", "GPE"), ("AT&T", "ORG"), ("A.B.", "ORG"),
              ("3M", "ORG"), ("Acme", "ORG"), ("Acme", "PRODUCT"), ("Acme Labs", "ORG"), ("Zürich", "GPE")]
     lex = spark.createDataFrame([(i, t, e) for i, (t, e) in enumerate(terms)], "term_id long, term string, entity_type string")
-    compiled = lexicon.compile_lexicon(lex)
     pieces = st.sampled_from(
         ["new york", "NEW  YORK times", "york", "Yorkshire", "at&t", "a.b.", "3m", "13m", "acme", "ACME labs",
          "acmes", "zürich", "ZÜRICH", "the", "and", ",", ".", "(", ")", "\n", "  ", "-", "x"]
@@ -129,8 +139,8 @@ def test_random_texts_match_brute_force(spark):
     @settings(max_examples=3, deadline=None)
     @given(st.lists(st.lists(pieces, min_size=0, max_size=25).map(" ".join), min_size=60, max_size=60))
     def check(texts):
-        df = spark.createDataFrame([(t,) for t in texts], "t string")
-        got = [r.e for r in df.select(lexicon.lexicon_entities(F.col("t"), compiled).alias("e")).collect()]
+        df = spark.createDataFrame(list(enumerate(texts)), "n int, t string")
+        got = [r.e for r in _found(df, lex)]
         for g, t in zip(got, texts):
             assert [(x.entity, x.entity_type) for x in g] == brute_force(t, terms), t
 

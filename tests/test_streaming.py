@@ -7,6 +7,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import replay
@@ -143,8 +144,8 @@ def test_count_indexing_stream_and_merge_match_batch_jobs(spark, small):
     log = spark.read.parquet(f"{small}/count_log.parquet")
     source = os.path.join(base, "source")
     log.write.parquet(source)
-    q = history_stream.start_count_indexing(spark, source, hist, ckpt, console=False, available_now=True)
-    q.awaitTermination(300)
+    for q in history_stream.start_count_indexing(spark, source, hist, ckpt, available_now=True):
+        q.awaitTermination(300)
     got = spark.read.parquet(hist).drop("batch_id")
     want = history.count_indexing(spark, small)
     cols = ["window_start", "window_end", "entity", "entity_type", "count", "trigger_at", "indexed_ts", "day"]
@@ -186,7 +187,15 @@ def test_feed_ingest_stream_publishes_clean_articles(spark, small):
     assert stats.count() == spark.read.parquet(f"{small}/feed_polls.parquet").count()
 
 
-def test_repoll_stream_matches_batch_rule_for_in_order_arrivals(spark):
+@pytest.fixture
+def ends_by_itself(spark):
+    name = "spark.sql.streaming.noDataMicroBatches.enabled"
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.unset(name)
+
+
+def test_repoll_stream_matches_batch_rule_for_in_order_arrivals(spark, ends_by_itself):
     from tidemark.operators.articles import timed_articles
     from tidemark.operators.repoll import repoll_dedup
     from tidemark.streaming.logs import file_log_stream
@@ -293,3 +302,43 @@ def test_replay_equals_stream_on_random_arrivals(spark):
         for r in replay.emitted_counts(replay.hourly_batches(ments)).collect()
     }
     assert got and got == want
+
+
+def test_repoll_stream_keeps_late_first_sightings(spark, ends_by_itself):
+    import datetime as dt
+    import json
+
+    from tidemark.operators.articles import timed_articles
+    from tidemark.streaming.logs import LOG_SCHEMA, file_log_stream
+    from tidemark.streaming.repoll import repoll_stream
+
+    base = tempfile.mkdtemp(prefix="repoll-late-")
+    source, out, ckpt = (os.path.join(base, p) for p in ("source", "out", "ckpt"))
+    # Made-up articles; the second story arrives three hours after it was fetched.
+    for n, (url, hour) in enumerate([("u1", 5), ("u1", 6), ("u2", 2), ("u3", 7)]):
+        value = json.dumps({"event_id": f"e{n}", "url": url, "fetched_at": f"2026-03-02T0{hour}:00:00Z", "headline": "h"})
+        row = (n, 0, dt.datetime(2026, 3, 2, 8), None, bytearray(value.encode()))
+        spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        if n in (1, 3):  # two runs of two micro-batches each
+            stream = repoll_stream(timed_articles(file_log_stream(spark, source, max_files_per_trigger=1)))
+            writer = stream.writeStream.format("parquet").option("checkpointLocation", ckpt).trigger(availableNow=True)
+            writer.start(out).awaitTermination(300)
+    assert {r.event_id for r in spark.read.parquet(out).collect()} == {"e0", "e1", "e2", "e3"}
+
+
+def test_merge_without_window_start(spark):
+    import datetime as dt
+
+    from tidemark.streaming import history as history_stream
+
+    path = os.path.join(tempfile.mkdtemp(prefix="merge-"), "history")
+    schema = (
+        "window_start string, window_end string, entity string, entity_type string, count long, trigger_at string, "
+        "indexed_ts timestamp, part_no int, log_offset long"
+    )
+    # Made-up counts, one of them without a window.
+    for offset, start in enumerate(["2026-03-02 00:00:00", None, None]):
+        row = (start, None, "Acme", "ORG", offset, "t", dt.datetime(2026, 3, 2, offset), 0, offset)
+        history_stream.merge_into_history(spark, spark.createDataFrame([row], schema), path)
+    got = {(r.window_start, r["count"], r.versions) for r in spark.read.parquet(path).collect()}
+    assert got == {("2026-03-02 00:00:00", 0, 1), (None, 2, 2)}

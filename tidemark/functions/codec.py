@@ -32,19 +32,45 @@ def utf8_text(value: Column | str) -> Column:
 def is_json_object(text: Column | str) -> Column:
     """True when the text parses as a JSON object (``{}`` included).
 
-    Arrays, scalars, ``null``, malformed or truncated JSON give false.
+    Arrays, scalars, ``null``, malformed or truncated JSON, text after the
+    object, single-quoted JSON and text that is not valid UTF-8 give false.
     """
     col = _col(text)
-    return F.coalesce(F.json_object_keys(col).isNotNull(), F.lit(False))
+    return F.coalesce(is_one_json_value(col) & F.json_object_keys(col).isNotNull(), F.lit(False))
+
+
+def is_one_json_value(text: Column) -> Column:
+    """True when the text is one JSON value and nothing else.
+
+    Spark's parser stops after the first value. Inside brackets, anything that
+    follows it makes a second element or an error.
+    """
+    strict = {"allowSingleQuotes": "false"}
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StringType()), strict)
+    held = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", strict)
+    return F.is_valid_utf8(text) & (F.size(alone) == 1) & held["v"].isNotNull()
 
 
 def decode_json_fields(text: Column | str, schema: T.StructType) -> Column:
     """Struct of the schema's fields when the text is a JSON object, else all null.
 
-    ``from_json`` already yields all nulls for arrays, scalars and malformed
-    text, so the message is parsed once per row.
+    A number keeps the digits it was sent with (``1.10`` stays ``1.10``).
     """
-    return F.from_json(_col(text), schema)
+    col = _col(text)
+    parsed = F.from_json(F.when(is_json_object(col), col), schema)
+
+    def as_sent(name: str) -> Column:
+        value = parsed[name]
+        number = F.element_at(_sent_values(col, name, r"(-?[0-9][^,}\s]*)"), -1)
+        return F.when(value.rlike(r"^-?[0-9.]+(E-?[0-9]+)?$"), F.coalesce(number, value)).otherwise(value)
+
+    return F.struct(*[as_sent(f.name).alias(f.name) for f in schema.fields])
+
+
+def _sent_values(text: Column, field: str, value: str) -> Column:
+    """What the text holds after ``"field":``, for every time the field occurs; null if it never does."""
+    found = F.regexp_extract_all(text, F.lit(rf'"{field}"\s*:\s*{value}'), 1)
+    return F.when(F.size(found) > 0, found)
 
 
 def is_empty_message(text: Column | str) -> Column:
@@ -55,10 +81,11 @@ def is_empty_message(text: Column | str) -> Column:
 def json_field_text(text: Column | str, field: str) -> Column:
     """A top-level field's JSON text exactly as sent: ``12`` or ``"12"``.
 
-    Null when the field is missing; ``null`` when it was sent as JSON null.
+    Null when the field is missing; ``null`` when it was sent as JSON null. Of a
+    field sent more than once, the last value counts.
     """
-    parsed = F.try_parse_json(_col(text))
-    return F.to_json(F.try_variant_get(parsed, f"$.{field}", "variant"))
+    string = r'"(?:[^"\\]|\\.)*"'
+    return F.element_at(_sent_values(_col(text), field, rf"({string}|[^,}}\s]+)"), -1)
 
 
 def whole_number(text: Column | str) -> Column:
@@ -70,7 +97,9 @@ def whole_number(text: Column | str) -> Column:
     col = F.trim(_col(text))
     plain = col.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$")
     scientific = col.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)[eE][+-]?\d+$")
-    from_plain = col.try_cast("decimal(38,9)").try_cast("long")
+    # Only the digits before the point count, so nothing is rounded up.
+    digits = F.regexp_extract(col, r"^[+-]?\d*", 0)
+    from_plain = F.when(digits.isin("", "+", "-"), F.lit(0)).otherwise(digits.try_cast("long"))
     approx = col.try_cast("double")
     from_scientific = F.when(
         F.abs(approx) < F.lit(9.2e18), F.when(approx < 0, F.ceil(approx)).otherwise(F.floor(approx))

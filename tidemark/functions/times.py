@@ -36,7 +36,9 @@ def parse_fetched_at(c: Column | str) -> Column:
     ``+00:00``, fractional seconds, a space instead of ``T`` and impossible
     dates give null instead of failing the job.
     """
-    return F.try_to_timestamp(_col(c), F.lit(FETCHED_AT_PATTERN))
+    # The pattern itself would also accept lower-case letters.
+    exact = _col(c).rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}(\d{2})?)$")
+    return F.when(exact, F.try_to_timestamp(_col(c), F.lit(FETCHED_AT_PATTERN)))
 
 
 def parse_trigger_time(c: Column | str) -> Column:
@@ -110,7 +112,8 @@ def utc_instant(value) -> Column:
     """A literal instant from a UTC string (``2026-03-05 00:00:00``) or a datetime.
 
     A zone-free string or a naive datetime is read as UTC, never in the
-    session or machine zone.
+    session or machine zone. A bare date is its midnight; text that is no time
+    raises ``ValueError``.
     """
     import datetime as dt
 
@@ -122,5 +125,4 @@ def utc_instant(value) -> Column:
         return F.timestamp_micros(F.lit(micros))
     if isinstance(value, dt.date):
         return utc_instant(dt.datetime(value.year, value.month, value.day))
-    text = str(value).strip()
-    return parse_trigger_time(F.lit(text))
+    return utc_instant(dt.datetime.fromisoformat(str(value).strip()))

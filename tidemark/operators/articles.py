@@ -77,23 +77,27 @@ def bounded_text(text: Column | str, limit: int = settings.TEXT_LIMIT) -> Column
     return F.when(is_blank(col), F.lit(None).cast("string")).otherwise(code_point_prefix(col, limit))
 
 
-def quarantine(log: DataFrame) -> DataFrame:
-    """Every record with the first reason it is invalid, or null when valid.
-
-    ``raw`` is the message as UTF-8 text, so a dead-letter sink can keep it.
-    """
-    text = utf8_text("value")
+def rejection_reason(text: Column) -> Column:
+    """The first reason why a message is no valid article, or null."""
     fields = decode_json_fields(text, ARTICLE_SCHEMA)
     missing = F.lit(False)
     for f in REQUIRED_FIELDS:
         missing = missing | fields[f].isNull()
-    reason = (
+    return (
         F.when(is_empty_message(text), F.lit(REASON_EMPTY))
         .when(~is_json_object(text), F.lit(REASON_MALFORMED))
         .when(missing, F.lit(REASON_MISSING_FIELD))
         .when(parse_fetched_at(fields["fetched_at"]).isNull(), F.lit(REASON_BAD_TIME))
     )
-    return log.select("part_no", "log_offset", reason.alias("reason"), text.alias("raw"))
+
+
+def quarantine(log: DataFrame) -> DataFrame:
+    """Every record with the first reason it is invalid, or null when valid.
+
+    ``raw`` is the message as UTF-8 text, so a dead-letter sink can keep it.
+    """
+    text = utf8_text("value")
+    return log.select("part_no", "log_offset", rejection_reason(text).alias("reason"), text.alias("raw"))
 
 
 def redelivery_dedup(timed: DataFrame) -> DataFrame:

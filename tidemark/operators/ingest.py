@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark import settings
-from tidemark.functions.codec import ARTICLE_FIELDS, encode_json, is_json_object
+from tidemark.functions.codec import ARTICLE_FIELDS, encode_json, is_json_object, is_one_json_value
 from tidemark.functions.text import is_blank, strip_keep_null, strip_text
 from tidemark.functions.times import fetch_time_text
 
@@ -32,7 +32,9 @@ MISSING_URL = "missing_url"
 def payload_items(payload: Column | str = "payload") -> Column:
     """The elements of a JSON-array body as JSON text; null for any other body."""
     col = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(col, T.ArrayType(T.StringType()))
+    # Elements stay JSON: a string element keeps its quotes and so never passes for an object.
+    parsed = F.from_json(F.when(is_one_json_value(col), col), "array<variant>")
+    return F.transform(parsed, lambda item: F.to_json(item))
 
 
 def item_fields(item: Column) -> Column:

@@ -1,15 +1,13 @@
-"""Rule-based name extraction from a fixed list of known names.
-
-Matching ignores case, treats any white-space run in the text as one space
-and only accepts whole words (no letter or digit just before or after a
-match). The text is scanned left to right; at each position the longest
-matching term wins and scanning resumes after it.
-
-The list is small and fixed, so it is read once, its size checked, and
-compiled into one regular expression shaped like a trie (one branch per
-shared prefix, longer continuations tried first). The expression runs
-inside the JVM on every row; a literal map from matched key to typed names
-finishes the job per row, with no shuffle or join.
+"""Rule-based name extraction from a list of known names.
+
+Matching ignores case, treats any white-space run as one space and only accepts
+whole words (no letter or digit just before or after a match). The text is
+scanned left to right; at each position the longest matching name wins and
+scanning resumes after it.
+
+Each distinct text is cut into words, and the words are joined with the first
+words of the names. The rest of a name is then compared in place. The list may
+be of any size: Spark broadcasts it while it is small and shuffles it otherwise.
 """
 
 from __future__ import annotations
@@ -18,98 +16,103 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import settings
-from tidemark.functions.text import WS_CLASS, collapse_whitespace, normalize_entity
+from tidemark.functions.text import collapse_whitespace, normalize_entity
 from tidemark.operators.extract import ENTITY_LIST, empty_entity_list
 
-# The list must stay small enough to compile into one expression.
-MAX_TERMS = 200_000
-
-_WORD = r"[\p{L}\p{N}]"
-
-
-def _escape(ch: str) -> str:
-    if ch == " ":
-        return WS_CLASS + "+"
-    if ch.isalnum():
-        return ch
-    # A backslash before any non-letter makes it literal in Java patterns.
-    return "\\" + ch
+# Words (letters and digits) and what stands between them.
+_TOKENS = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"
+_WORD = r"^[\p{L}\p{N}]"
 
 
-def trie_pattern(keys: list[str]) -> str:
-    """One regex matching any (lower-case) key at a word boundary, longest key first at each position."""
-    root: dict = {}
-    for k in keys:
-        node = root
-        for ch in k:
-            node = node.setdefault(ch, {})
-        node[""] = True
-
-    def emit(node: dict) -> str:
-        branches = [_escape(ch) + emit(child) for ch, child in sorted(node.items()) if ch != ""]
-        if "" in node:
-            branches.append(f"(?!{_WORD})")
-        if len(branches) == 1:
-            return branches[0]
-        return "(?:" + "|".join(branches) + ")"
+def match_key(text: Column) -> Column:
+    """The lookup key of a matched or listed name: white space collapsed, lower case."""
+    return F.lower(collapse_whitespace(text))
 
-    if not root:
-        return r"(?!)"
-    return f"(?U)(?<!{_WORD})" + emit(root)
 
+def _tokens(key: Column) -> Column:
+    return F.regexp_extract_all(key, F.lit(_TOKENS), 0)
 
-def _sql_text(value: str) -> str:
-    """A Spark SQL string literal holding ``value`` exactly."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
+def listed_names(lexicon: DataFrame, types: tuple[str, ...] = settings.ENTITY_TYPES) -> DataFrame:
+    """The distinct names of the given types, split for matching.
 
-def match_key(text: Column) -> Column:
-    """The lookup key of a matched or listed name: white space collapsed, lower case."""
-    return F.lower(collapse_whitespace(text))
+    ``lead`` is what stands before a name's first word, ``rest`` the name from
+    that word on and ``n_tokens`` the words and gaps in it. Names without a
+    letter or digit cannot be matched and are left out.
+    """
+    named = lexicon.where(F.col("entity_type").isin(*types)).select(
+        match_key(F.col("term")).alias("key"), normalize_entity(F.col("term")).alias("entity"), "entity_type"
+    )
+    lead = F.regexp_extract("key", r"^[^\p{L}\p{N}]*", 0)
+    split = named.distinct().withColumn("lead", lead).withColumn("rest", F.expr("substring(key, length(lead) + 1)"))
+    return split.where("rest <> ''").select(
+        "entity",
+        "entity_type",
+        "lead",
+        "rest",
+        F.element_at(_tokens(F.col("rest")), 1).alias("word"),
+        F.size(_tokens(F.col("rest"))).alias("n_tokens"),
+    )
 
 
-def compile_lexicon(lexicon: DataFrame, types: tuple[str, ...] = settings.ENTITY_TYPES):
-    """Read the list once: the trie expression and a key -> typed names map.
+def attach_listed_entities(rows: DataFrame, text: Column, lexicon: DataFrame, out: str = "entities") -> DataFrame:
+    """Add the distinct (name, type) pairs found in ``text``, in order of first match.
 
-    Raises when the list is larger than :data:`MAX_TERMS`; the list is a
-    fixed dimension table, not data that grows with the corpus.
+    Null and blank texts, and texts without a listed name, get an empty list.
     """
-    terms = (
-        lexicon.where(F.col("entity_type").isin(*types))
-        .select(
-            match_key(F.col("term")).alias("key"),
-            normalize_entity(F.col("term")).alias("entity"),
-            "entity_type",
-        )
-        .where(F.col("key") != "")
+    keyed = rows.withColumn("text_key", match_key(text))
+    words = (
+        keyed.select("text_key")
         .distinct()
+        .withColumn("tokens", _tokens(F.col("text_key")))
+        .select("text_key", "tokens", F.posexplode("tokens").alias("at", "word"))
+        .where(F.col("word").rlike(_WORD))
+    )
+    here = F.expr("array_join(slice(tokens, at + 1, n_tokens), '')")
+    before = F.expr("array_join(slice(tokens, 1, at), '')")
+    ends_in_word = F.col("rest").rlike(r"[\p{L}\p{N}]$")
+    # Signs at the end of a name may be followed by more signs, but not by a word.
+    whole = F.when(ends_in_word, here == F.col("rest")).otherwise(
+        here.startswith(F.col("rest"))
+        & ((F.length(here) > F.length("rest")) | (F.col("at") + F.col("n_tokens") >= F.size("tokens")))
+    )
+    # So may signs in front of its first word.
+    led = (F.col("lead") == "") | (
+        before.endswith(F.col("lead")) & ~F.expr("left(right(concat(' ', {b}), length(lead) + 1), 1)".format(
+            b="array_join(slice(tokens, 1, at), '')"
+        )).rlike(_WORD)
+    )
+    start = F.length(before) - F.length("lead")
+    match = F.struct(
+        start.alias("start"),
+        (-F.length("lead") - F.length("rest")).alias("shorter"),
+        "entity_type",
+        "entity",
+    )
+    found = (
+        words.join(listed_names(lexicon), "word")
+        .where(whole & led)
+        .groupBy("text_key")
+        .agg(F.sort_array(F.collect_set(match)).alias("matches"))
+    )
+    taken = F.aggregate(
+        "matches",
+        F.expr(
+            "named_struct('start', -1, 'stop', 0, 'names', cast(array() AS array<struct<entity:string,entity_type:string>>))"
+        ),
+        lambda acc, m: F.when(
+            (m.start >= acc.stop) | ((m.start == acc.start) & (m.start - m.shorter == acc.stop)),
+            F.struct(
+                m.start.alias("start"),
+                (m.start - m.shorter).alias("stop"),
+                F.concat(acc.names, F.array(F.struct(m.entity.alias("entity"), m.entity_type.alias("entity_type")))).alias(
+                    "names"
+                ),
+            ),
+        ).otherwise(acc),
+        lambda acc: F.array_distinct(acc.names),
     )
-    rows = terms.limit(MAX_TERMS + 1).collect()
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"lexicon has more than {MAX_TERMS} terms; that many do not compile into one pattern")
-    by_key: dict[str, list[tuple[str, str]]] = {}
-    for r in rows:
-        by_key.setdefault(r.key, []).append((r.entity, r.entity_type))
-    pattern = trie_pattern(sorted(by_key))
-    keys = sorted(by_key)
-    values = [sorted(set(by_key[k]), key=lambda e: (e[1], e[0])) for k in keys]
-    return pattern, keys, values
-
-
-def lexicon_entities(text: Column, compiled) -> Column:
-    """Distinct (name, type) pairs found in ``text``, in order of first match."""
-    pattern, keys, values = compiled
-    if not keys:
-        return empty_entity_list()
-    # One SQL map literal (a single expression to parse); the optimizer folds it into a constant.
-    entries = ", ".join(
-        f"{_sql_text(k)}, array("
-        + ", ".join(f"named_struct('entity', {_sql_text(e)}, 'entity_type', {_sql_text(t)})" for e, t in v)
-        + ")"
-        for k, v in zip(keys, values)
+    lists = found.select("text_key", taken.cast(ENTITY_LIST).alias("found_names"))
+    return keyed.join(lists, "text_key", "left").select(
+        *rows.columns, F.coalesce("found_names", empty_entity_list()).alias(out)
     )
-    lookup = F.expr(f"map({entries})")
-    # Keys are lower case, so matching the lower-cased text ignores case.
-    matches = F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
-    found = F.flatten(F.transform(matches, lambda m: F.coalesce(F.try_element_at(lookup, match_key(m)), empty_entity_list())))
-    return F.coalesce(F.array_distinct(found), empty_entity_list()).cast(ENTITY_LIST)

@@ -143,15 +143,10 @@ def _lexicon_articles(spark: SparkSession, root: str) -> DataFrame:
     from tidemark.operators import lexicon
     from tidemark.operators.articles import bounded_text, content
 
-    compiled = lexicon.compile_lexicon(tables.entity_lexicon(spark, root))
-    arts = tables.spread(timed(spark, root))
-    return arts.select(
-        "part_no",
-        "log_offset",
-        "event_id",
-        "fetched_at_ts",
-        lexicon.lexicon_entities(bounded_text(content()), compiled).alias("entities"),
+    found = lexicon.attach_listed_entities(
+        timed(spark, root), bounded_text(content()), tables.entity_lexicon(spark, root)
     )
+    return found.select("part_no", "log_offset", "event_id", "fetched_at_ts", "entities")
 
 
 def lexicon_entity_extraction(spark: SparkSession, root: str) -> DataFrame:
@@ -218,7 +213,6 @@ def lexicon_coverage(spark: SparkSession, root: str) -> DataFrame:
     from tidemark.operators import lexicon
     from tidemark.operators.articles import bounded_text, content
 
-    compiled = lexicon.compile_lexicon(tables.entity_lexicon(spark, root))
     events = (
         timed(spark, root)
         .where(F.col("event_id").isNotNull())
@@ -226,9 +220,9 @@ def lexicon_coverage(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.first(bounded_text(content()), ignorenulls=True).alias("text"))
     )
     lists = extract.entity_lists(tables.recognized_spans(spark, root))
-    per_event = extract.attach_entities(events, lists).select(
-        F.col("entities").alias("recognized"),
-        lexicon.lexicon_entities(F.col("text"), compiled).alias("listed"),
+    recognized = extract.attach_entities(events, lists).select("text", F.col("entities").alias("recognized"))
+    per_event = lexicon.attach_listed_entities(
+        recognized, F.col("text"), tables.entity_lexicon(spark, root), out="listed"
     )
     tagged = per_event.select(
         F.explode(

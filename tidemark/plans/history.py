@@ -154,15 +154,19 @@ def entity_surge(
 ) -> DataFrame:
     """Names whose stored counts on a day jump well above their own recent level.
 
-    ``baseline`` is the name's average daily total over the ``days`` days
-    before (days without documents count as zero). A day is reported when
+    Replayed copies count once, and a count belongs to the day its window
+    starts. ``baseline`` is the name's average daily total over the ``days``
+    days before (days without documents count as zero); days with less history
+    than that before them are left out. A day is reported when
     its total is at least ``min_total`` and at least ``factor`` times the
     baseline (any total counts when the baseline is zero). The ranking
     window runs per name over its daily totals, one row per day.
     """
     from pyspark.sql import Window
 
-    daily = report.daily_entity_trend(_index(spark, root), ops.day_of_index_name("index_name"))
+    window_day = F.translate(F.substring("window_start", 1, 10), "-", ".")
+    daily = report.daily_entity_trend(ops.dedup_documents(_index(spark, root)), window_day)
+    first_day = daily.agg(F.min("day")).first()[0]
     day_no = F.datediff(F.to_date("day", "yyyy.MM.dd"), F.lit("1970-01-01").cast("date"))
     w = Window.partitionBy("entity").orderBy("day_no").rangeBetween(-days, -1)
     with_base = daily.withColumn("day_no", day_no).withColumn(
@@ -170,6 +174,7 @@ def entity_surge(
     )
     ratio = F.when(F.col("baseline") > 0, F.col("total") / F.col("baseline"))
     return (
-        with_base.where((F.col("total") >= min_total) & ((F.col("baseline") == 0) | (F.col("total") >= factor * F.col("baseline"))))
+        with_base.where(F.datediff(F.to_date("day", "yyyy.MM.dd"), F.to_date(F.lit(first_day), "yyyy.MM.dd")) >= days)
+        .where((F.col("total") >= min_total) & ((F.col("baseline") == 0) | (F.col("total") >= factor * F.col("baseline"))))
         .select("day", "entity", "total", "baseline", ratio.alias("ratio"))
     )

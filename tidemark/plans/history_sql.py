@@ -106,10 +106,15 @@ DAILY_ENTITY_TREND_SQL = r"""SELECT regexp_extract(index_name, '(\d{4}\.\d{2}\.\
        CAST(coalesce(sum(count), 0) AS BIGINT) AS total, count(*) AS documents
 FROM count_index WHERE entity IS NOT NULL GROUP BY ALL"""
 
-ENTITY_SURGE_SQL = r"""WITH daily AS (
-  SELECT regexp_extract(index_name, '(\d{4}\.\d{2}\.\d{2})$', 1) AS day, entity,
+ENTITY_SURGE_SQL = r"""WITH once AS (
+  SELECT *, row_number() OVER (PARTITION BY window_start, window_end, entity, entity_type
+                               ORDER BY indexed_ts DESC, count DESC NULLS LAST, doc_id ASC) AS rn
+  FROM count_index
+),
+daily AS (
+  SELECT translate(left(window_start, 10), '-', '.') AS day, entity,
          CAST(coalesce(sum(count), 0) AS BIGINT) AS total
-  FROM count_index WHERE entity IS NOT NULL GROUP BY ALL
+  FROM once WHERE rn = 1 AND entity IS NOT NULL GROUP BY ALL
 ),
 based AS (
   SELECT d.day, d.entity, d.total,
@@ -120,4 +125,6 @@ based AS (
   FROM daily d
 )
 SELECT day, entity, total, baseline, CASE WHEN baseline > 0 THEN total / baseline END AS ratio
-FROM based WHERE total >= 5 AND (baseline = 0 OR total >= 3.0 * baseline)"""
+FROM based
+WHERE strptime(day, '%Y.%m.%d') >= (SELECT min(strptime(day, '%Y.%m.%d')) FROM daily) + INTERVAL 7 DAY
+  AND total >= 5 AND (baseline = 0 OR total >= 3.0 * baseline)"""

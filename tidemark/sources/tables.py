@@ -53,17 +53,3 @@ def count_index(spark: SparkSession, root: str) -> DataFrame:
 def feed_polls(spark: SparkSession, root: str) -> DataFrame:
     """Landed feed responses, one row per poll."""
     return read_table(spark, root, FEED_POLLS)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input that arrives in fewer partitions than there are cores.
-
-    A small table stored as one Parquet row group is read by one task; before
-    heavy per-row work (pattern matching, model calls) it is worth one
-    round-robin shuffle to use every core. Large inputs already arrive in
-    many partitions and pass through untouched.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -105,7 +105,7 @@ def start_entity_counts(
     available_now: bool = False,
     as_messages: bool = False,
     max_files_per_trigger: int | None = None,
-    snapshot_spans: bool = True,
+    snapshot_spans: bool = False,
 ) -> StreamingQuery:
     """Start the count stream over a landed article log, appending finished windows to ``out``.
 
@@ -113,7 +113,8 @@ def start_entity_counts(
     JSON messages (the Kafka sink takes the same rows); otherwise they are
     typed window counts. Mentions dropped as late are reported in each
     progress event's ``numRowsDroppedByWatermark``. With ``snapshot_spans``
-    the span table is turned into name lists once, at start.
+    the span table is turned into name lists once, at start: cheaper, but only
+    right for a replay, because spans recorded later are then never seen.
     """
     ensure_query_shape(
         spark,

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidemark.operators.history import HISTORY_KEY, decode_counts, index_counts
 from tidemark.streaming.locations import shared_folder
@@ -31,15 +32,15 @@ def start_count_indexing(
     checkpoint: str,
     console: bool = True,
     available_now: bool = False,
-) -> StreamingQuery:
+) -> tuple[StreamingQuery, StreamingQuery]:
     """Consume the count log from the earliest record into the day-partitioned history.
 
     The history is written by a file sink partitioned by ``day``: each
     micro-batch is committed exactly once through the sink's log, and
     readers of the folder only see committed batches. A second query, with
     its own checkpoint, sets undecodable records aside in a ``rejects``
-    folder next to the history and, for operators, prints the indexed rows
-    to the console. Returns the history query.
+    folder next to the history and, for operators, prints every indexed row
+    to the console, one partition at a time. Returns both queries.
     """
     log = file_log_stream(spark, count_log)
     indexed = index_counts(decode_counts(log)).select(*HISTORY_COLUMNS)
@@ -48,9 +49,11 @@ def start_count_indexing(
     def mirror(batch: DataFrame, batch_id: int) -> None:
         from tidemark.operators.history import undecodable_counts
 
-        undecodable_counts(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(rejects_path)
+        # One folder per batch, overwritten if the batch is retried.
+        undecodable_counts(batch).write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
         if console:
-            index_counts(decode_counts(batch)).select(*HISTORY_COLUMNS).show(20, truncate=False)
+            for row in index_counts(decode_counts(batch)).select(*HISTORY_COLUMNS).toLocalIterator():
+                print(*row, sep="\t")
 
     history = (
         indexed.writeStream.format("parquet")
@@ -62,16 +65,18 @@ def start_count_indexing(
     if available_now:
         history = history.trigger(availableNow=True)
         side = side.trigger(availableNow=True)
-    side.start()
-    return history.start(history_path)
+    return history.start(history_path), side.start()
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The table at ``path``, or null if nothing is there yet. The schema keeps day folders text."""
     from pyspark.errors import AnalysisException
 
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -91,10 +96,11 @@ def merge_into_history(spark: SparkSession, batch: DataFrame, path: str) -> None
         F.coalesce(F.substring("window_start", 1, 10), F.lit("unknown")).alias("part_day"),
     )
     combined = incoming
-    current = _read_or_none(spark, path)
+    current = _read_or_none(spark, path, incoming.schema)
     if current is not None:
-        touched = incoming.select("part_day").distinct()
-        combined = current.join(touched, "part_day", "left_semi").select(*incoming.columns).unionByName(incoming)
+        # The days of a batch are few; as literals they prune the partitions that are read.
+        days = [r.part_day for r in incoming.select("part_day").distinct().collect()]
+        combined = current.where(F.col("part_day").isin(days)).select(*incoming.columns).unionByName(incoming)
     latest = F.max(F.struct("indexed_ts", "part_no", "log_offset", "count", "trigger_at"))
     merged = combined.groupBy(*HISTORY_KEY, "part_day").agg(latest.alias("v"), F.sum("versions").alias("versions"))
     out = merged.select(

@@ -2,10 +2,9 @@
 
 Per URL the stream keeps one value of state: the fetch time of the last kept
 article. A new article is kept when it comes at least ``gap`` after it. The
-state times out once the watermark passes ``last kept + gap``: from then on
-any on-time article of that URL is kept anyway, so the state is no longer
-needed. Articles arriving behind the watermark of an evicted URL are decided
-without it.
+state is dropped when no article of the URL has come for ``idle``, measured by
+the clock. There is no watermark, so late articles reach the rule as well: the
+first sighting of a story is kept however late it arrives.
 """
 
 from __future__ import annotations
@@ -18,13 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidemark import settings
 from tidemark.workers import ship_package
 
 _STATE = T.StructType([T.StructField("last_kept_us", T.LongType())])
 
 
-def _keep_spaced(gap_us: int, out_cols: list[str]):
+def _keep_spaced(gap_us: int, idle_ms: int, out_cols: list[str]):
     def run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
@@ -38,26 +36,35 @@ def _keep_spaced(gap_us: int, out_cols: list[str]):
                 kept.append(idx)
                 last = int(t)
         state.update((last,))
-        state.setTimeoutTimestamp((last + gap_us) // 1000)
+        state.setTimeoutDuration(idle_ms)
         yield pdf.loc[kept, out_cols]
 
     return run
 
 
 def repoll_stream(
-    timed: DataFrame, gap_seconds: int = 120, delay: str = settings.WATERMARK_DELAY
+    timed: DataFrame, gap_seconds: int = 120, idle_seconds: int = 86_400
 ) -> DataFrame:
-    """A stream of timed articles with re-polls closer than ``gap_seconds`` per URL removed."""
+    """A stream of timed articles with re-polls closer than ``gap_seconds`` per URL removed.
+
+    A query that should end by itself (``availableNow``) needs
+    ``spark.sql.streaming.noDataMicroBatches.enabled=false``: Spark otherwise
+    goes on with empty micro-batches, to look for idle stories.
+    """
     gap_us = int(gap_seconds) * 1_000_000
     ship_package(timed.sparkSession)
     cols = timed.columns
-    with_t = timed.withColumn("t", F.unix_micros("fetched_at_ts")).withWatermark("fetched_at_ts", delay)
+    with_t = timed.withColumn("t", F.unix_micros("fetched_at_ts"))
     schema = T.StructType([f for f in timed.schema.fields])
     kept = (
         with_t.where(F.col("url").isNotNull())
         .groupBy("url")
         .applyInPandasWithState(
-            _keep_spaced(gap_us, cols), schema, _STATE, "append", GroupStateTimeout.EventTimeTimeout
+            _keep_spaced(gap_us, max(gap_us // 1000, idle_seconds * 1000), cols),
+            schema,
+            _STATE,
+            "append",
+            GroupStateTimeout.ProcessingTimeTimeout,
         )
     )
     return kept.unionByName(timed.where(F.col("url").isNull()))
