@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.textarrays import mix, text_runs
+from tidemark.llm.textarrays import distinct, mix, text_runs
 from tidemark.streaming.locations import fresh_location
 from tidemark.workers import ship_package
 
@@ -57,7 +57,7 @@ def ngram_sets(column, ngram: int) -> Iterator[np.ndarray]:
             grams = mix(own[: len(own) - size + 1] + np.uint64(size))
             for i in range(1, size):
                 grams = mix(grams + own[i : len(own) - size + 1 + i])
-            yield np.unique(grams)
+            yield distinct(grams)
 
 
 def _sketch_keys(grams: np.ndarray, similarity: Fraction) -> np.ndarray:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.textarrays import TextRun, text_runs
+from tidemark.llm.textarrays import TextRun, distinct, grouped, text_runs
 from tidemark.workers import ship_package
 
 SEQUENCE_LENGTH = 2048
@@ -29,7 +30,7 @@ OPEN_SEQUENCES = 65_536
 GROUP_PIECES = 65_536
 
 # Words whose ids a task remembers.
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 3_000_000
 
 
 @lru_cache(maxsize=2)
@@ -42,12 +43,28 @@ def _encoder(definition: str) -> "WordEncoder":
     return WordEncoder(tokenizer)
 
 
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """Places where byte-level BPE always starts a new token, whatever the text.
+
+    These are white space after a visible character, punctuation (but for the
+    apostrophe) after a letter, and a visible character after a line break that
+    itself follows a visible character.
+    """
+    at = np.arange(2, len(data) - 1)
+    here, before, lead, after = data[2:-1], data[1:-2], data[:-3], data[3:]
+    # ASCII, or a letter of two bytes; other characters might be white space.
+    visible = ((before > 0x20) & (before < 0x7F)) | ((before >= 0x80) & (lead >= 0xC3) & (lead < 0xE0))
+    line = visible & (here == 0x0A) & (after > 0x20) & (after < 0x7F)
+    letter = ((before | 0x20) >= 0x61) & ((before | 0x20) <= 0x7A)
+    mark = letter & (here > 0x20) & (here < 0x40) & (here != 0x27) & ~((here >= 0x30) & (here <= 0x39))
+    return np.concatenate((at[(visible & (here == 0x20)) | line | mark], at[line] + 1))
+
+
 class WordEncoder:
     """Encodes many texts at once, each distinct word only once.
 
-    Byte-level BPE never joins a space to the character before it, so a text's
-    ids are those of its parts when it is cut in front of spaces that follow a
-    visible character. Words repeat, parts therefore come mostly from memory.
+    A text's ids are those of its parts when it is cut where a new token starts
+    anyway. Words repeat, parts therefore come mostly from memory.
     """
 
     def __init__(self, tokenizer):
@@ -55,14 +72,24 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
+        # Hashes of known parts in ascending order, and where each one's ids are.
+        self.known = np.zeros(0, dtype=np.uint64)
+        self.slots = np.zeros(0, dtype=np.int32)
         self.ids = np.zeros(0, dtype=np.uint32)
         self.ends = np.zeros(1, dtype=np.int64)
 
-    def _learn(self, hashes: list[int], parts: list[str]) -> None:
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each hash among the known ones, and whether it is there."""
+        at = np.searchsorted(self.known, hashes)
+        there = at < len(self.known)
+        there[there] = self.known[at[there]] == hashes[there]
+        return at, there
+
+    def _learn(self, hashes: np.ndarray, at: np.ndarray, parts: list[str]) -> None:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-        self.slots.update(zip(hashes, range(len(self.slots), len(self.slots) + len(hashes))))
-        self.ids = np.concatenate((self.ids, np.array([i for ids in found for i in ids], dtype=np.uint32)))
+        slots = np.arange(len(self.ends) - 1, len(self.ends) - 1 + len(found), dtype=np.int32)
+        self.known, self.slots = np.insert(self.known, at, hashes), np.insert(self.slots, at, slots)
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), dtype=np.uint32)))
         self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found])))
 
     def encode(self, run: TextRun) -> list[np.ndarray]:
@@ -70,25 +97,18 @@ class WordEncoder:
         data = run.data
         if not len(data):
             return [np.zeros(0, dtype=np.uint32)] * len(run)
-        space = np.flatnonzero(data == 0x20)
-        space = space[space >= 2]
-        before, lead = data[space - 1], data[space - 2]
-        # A visible ASCII character, or a two-byte letter; other characters might be white space.
-        visible = ((before > 0x20) & (before < 0x7F)) | ((before >= 0x80) & (lead >= 0xC3) & (lead < 0xE0))
-        start = np.union1d(space[visible], run.bounds[:-1][run.bounds[:-1] < len(data)])
+        start = distinct(np.concatenate((_cuts(data), run.bounds[:-1][run.bounds[:-1] < len(data)])))
         end = np.append(start[1:], len(data))
-        hashes, first, part = np.unique(run.hashes(start, end), return_index=True, return_inverse=True)
-        if len(self.slots) > _REMEMBERED_WORDS:
+        hashes, first, part = grouped(run.hashes(start, end))
+        if len(self.known) > _REMEMBERED_WORDS:
             self._forget()
-        hashes = hashes.tolist()
-        new = [i for i, h in enumerate(hashes) if h not in self.slots]
-        if new:
-            raw = data.tobytes()
-            at = first[new]
-            self._learn(
-                [hashes[i] for i in new], [raw[i:j].decode() for i, j in zip(start[at].tolist(), end[at].tolist())]
-            )
-        slot = np.array([self.slots[h] for h in hashes], dtype=np.int64)[part]
+        at, there = self._find(hashes)
+        if not there.all():
+            raw, new = data.tobytes(), first[~there]
+            parts = [raw[i:j].decode() for i, j in zip(start[new].tolist(), end[new].tolist())]
+            self._learn(hashes[~there], at[~there], parts)
+            at, _ = self._find(hashes)
+        slot = self.slots[at][part]
         low, count = self.ends[slot], self.ends[slot + 1] - self.ends[slot]
         total = np.concatenate(([0], np.cumsum(count)))
         ids = self.ids[np.repeat(low - total[:-1], count) + np.arange(total[-1])]

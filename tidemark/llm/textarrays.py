@@ -117,3 +117,19 @@ def text_runs(column: pa.Array | pa.ChunkedArray, run_bytes: int = RUN_BYTES) ->
 def triples(words: np.ndarray) -> np.ndarray:
     """Order-dependent hash of each three consecutive word hashes."""
     return mix(mix(mix(words[:-2]) + words[1:-1]) + words[2:])
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
+def grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, a position of each, and each value's number among them."""
+    order = np.argsort(values)
+    values = values[order]
+    new = np.append(True, values[1:] != values[:-1])[: len(values)]
+    number = np.empty(len(values), dtype=np.int64)
+    number[order] = np.cumsum(new) - 1
+    return values[new], order[new], number
