@@ -9,6 +9,7 @@ array operations.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -115,17 +116,20 @@ def train(
         sample.select(lang_col, text_col)
         .mapInArrow(_featurize, "lang string, buckets array<int>, shares array<float>")
         .toArrow()
-        .sort_by("lang")
     )
-    languages = sorted(set(rows.column("lang").to_pylist()))
+    names = rows.column("lang").to_pylist()
+    languages = sorted(set(names))
     if not languages:
         return LanguageModel([UNKNOWN], np.zeros((1, BUCKETS), np.float32), np.zeros(1), 1.0, 0.0)
-    label = np.array([languages.index(x) for x in rows.column("lang").to_pylist()])
-    texts = list(zip(rows.column("buckets").to_pylist(), rows.column("shares").to_pylist()))
-    del rows
-    texts = [(np.array(b, np.int32), np.array(s, np.float32)) for b, s in texts]
-    # Rows arrive in no fixed order within a language; their features put them in one.
-    order = sorted(range(len(texts)), key=lambda i: (label[i], texts[i][0].tobytes(), texts[i][1].tobytes()))
+    label = np.array([languages.index(x) for x in names])
+    # Views of the Arrow memory: as Python numbers the features would take ten times as much.
+    texts = []
+    for batch in rows.to_batches():
+        buckets, shares = batch.column("buckets"), batch.column("shares")
+        used, counts, at = buckets.values.to_numpy(), shares.values.to_numpy(), buckets.offsets.to_numpy()
+        texts += [(used[i:j], counts[i:j]) for i, j in zip(at[:-1], at[1:])]
+    # Rows arrive in no fixed order; their features put them in one.
+    order = sorted(range(len(texts)), key=lambda i: (label[i], zlib.crc32(texts[i][0]), zlib.crc32(texts[i][1])))
     random = np.random.default_rng(5)
     order = random.permutation(np.array(order))
     held, used = order[: len(order) // 5], order[len(order) // 5 :]
