@@ -6,8 +6,10 @@ that only one of two documents has changes at most one word, so the number of
 differing words is a lower bound of the sets' symmetric difference. Two
 documents that are similar enough differ in at most D n-grams, where D follows
 from their size, and with D + 3 segments at least three words are equal. So
-documents of one size band are joined on (segment, word). The groups this
-finds are then compared exactly, on the n-grams themselves.
+documents of one size band are joined on (segment, word). A very common line
+makes many unlike short documents agree in a word, so the groups this finds are
+split again: similar sets share one of their rarest n-grams. What is left is
+compared exactly, on the n-grams themselves.
 
 A word that holds no n-gram is not joined. A link is lost only if all of the
 three or more equal words are empty. For the smallest sets (ten n-grams) the
@@ -17,6 +19,7 @@ same kind as the chance that two 64-bit hashes collide.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -38,6 +41,11 @@ _EDGES = BAND_RATIO ** np.arange(0, 120)
 BLOCK_DOCUMENTS = 512
 BLOCK_NGRAMS = 1_000_000
 
+# N-grams of candidates are counted in this many buckets, whatever their number
+# (12 MB at most). The counts only decide which n-grams are looked at first: a
+# shared bucket makes candidate groups larger and loses nothing.
+COUNT_BUCKETS = 1 << 20
+
 
 def ngram_sets(column, ngram: int) -> Iterator[np.ndarray]:
     """The sorted distinct n-gram hashes of each text of a column.
@@ -191,6 +199,48 @@ def _comparer(similarity: Fraction):
     return compare
 
 
+def _tally(batches):
+    """How many n-grams of this task's sets fall into each bucket."""
+    counts = np.zeros(COUNT_BUCKETS, dtype=np.int64)
+    for batch in batches:
+        grams = batch.column(0).flatten().to_numpy().view(np.uint64)
+        np.add.at(counts, (grams % np.uint64(COUNT_BUCKETS)).astype(np.int64), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["bucket", "n"])
+
+
+def _rarest(counts: np.ndarray, similarity: Fraction):
+    """Join keys from the rarest n-grams of each set.
+
+    In any fixed order of all n-grams, two sets of which one shares k with the
+    other both have a common one among their first n - k + 1.
+    """
+
+    def keys(batches):
+        for batch in batches:
+            grams = batch.column("ngrams")
+            flat, ends = grams.values.to_numpy().view(np.uint64), grams.offsets.to_numpy()
+            crowds = mix(batch.column("crowd").to_numpy().view(np.uint64))
+            found = []
+            for i, crowd in enumerate(crowds):
+                own = flat[ends[i] : ends[i + 1]]
+                first = len(own) - math.ceil(similarity * len(own)) + 1
+                order = np.lexsort((own, counts[(own % np.uint64(COUNT_BUCKETS)).astype(np.int64)]))
+                found.append(mix(own[order[:first]] + crowd))
+            ids = np.repeat(batch.column("id").to_numpy(), [len(k) for k in found])
+            flat = np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(flat), pa.array(ids)], names=["key", "id"])
+
+    return keys
+
+
+def _linked_by_key(keys: DataFrame) -> DataFrame:
+    """Groups of the nodes (second column) that share keys (first column), directly or through others."""
+    key, node = keys.columns
+    stars = keys.repartition(key).sortWithinPartitions(key, node).mapInArrow(_stars, "a long, b long")
+    return connected_components(stars)
+
+
 def _set_maker(ngram: int):
     def make(batches):
         for batch in batches:
@@ -215,7 +265,7 @@ def ngram_components(
     equal texts always link. Rows may repeat. Other columns are ignored.
 
     Equal n-gram sets are collapsed first. Of the rest, only those that share
-    a sketch word with another are compared, in blocks of bounded size; a task
+    a sketch word and a rare n-gram with another are compared, in blocks of bounded size; a task
     returns just enough links to connect what it found connected, so large
     groups of near copies never turn into lists of all their pairs.
     """
@@ -229,30 +279,36 @@ def ngram_components(
     ).write.parquet(place)
     sketches = spark.read.parquet(place)
 
-    keys = sketches.select(F.explode("keys").alias("key"), "set_a")
-    stars = keys.repartition("key").sortWithinPartitions("key", "set_a").mapInArrow(_stars, "a long, b long")
-    crowds = connected_components(stars)
-
+    crowds = _linked_by_key(sketches.select(F.explode("keys").alias("key"), "set_a"))
     sets = (
         sketches.where("n_ngrams > 0")
         .groupBy("set_a", "set_b", "n_ngrams")
         .agg(F.min("id").alias("first_id"))
     )
     members = crowds.join(sets, crowds.node == sets.set_a).select(
-        F.col("first_id").alias("id"), "set_a", "n_ngrams", F.col("component").alias("crowd")
-    ).checkpoint()
+        F.col("first_id").alias("id"), "set_a", F.col("component").alias("crowd")
+    )
+    place = fresh_location(spark, "ngram-candidates")
+    source.join(members, "id").select("id", "set_a", "crowd", "text").mapInArrow(
+        _set_maker(ngram), "id long, set_a long, crowd long, ngrams array<long>"
+    ).write.parquet(place)
+    candidates = spark.read.parquet(place)
+
+    tally = candidates.select("ngrams").mapInArrow(_tally, "bucket long, n long").groupBy("bucket").agg(F.sum("n"))
+    bucket, n = (column.to_numpy() for column in tally.toArrow().columns)
+    counts = np.zeros(COUNT_BUCKETS, dtype=np.int64)
+    counts[bucket] = n
+    rare = candidates.select("id", "crowd", "ngrams").mapInArrow(_rarest(counts, share), "key long, id long")
+    crowds = _linked_by_key(rare).select(F.col("node").alias("id"), F.col("component").alias("crowd"))
+
+    members = crowds.join(candidates.select("id", F.size("ngrams").alias("n")), "id")
     blocks = members.groupBy("crowd").agg(
-        F.greatest(
-            F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_ngrams") / BLOCK_NGRAMS)
-        ).cast("int").alias("blocks")
+        F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n") / BLOCK_NGRAMS)).cast("int").alias("blocks")
     )
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     compared = (
-        source.join(members.join(blocks, "crowd").select("id", "set_a", "crowd", "blocks", block.alias("block")), "id")
-        .select("id", "set_a", "crowd", "blocks", "block", "text")
-        .mapInArrow(
-            _set_maker(ngram), "id long, set_a long, crowd long, blocks int, block int, ngrams array<long>"
-        )
+        candidates.select("id", "ngrams")
+        .join(crowds.join(blocks, "crowd").withColumn("block", block), "id")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("id", "ngrams", "crowd", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
         .groupBy("crowd", "i", "j")
