@@ -40,6 +40,8 @@ _EDGES = BAND_RATIO ** np.arange(0, 120)
 # Limits of one block of documents that are compared with each other at once.
 BLOCK_DOCUMENTS = 512
 BLOCK_NGRAMS = 1_000_000
+# About so many documents of a large group are compared with every other one first.
+SHOWN_TO_ALL = 16
 
 # N-grams of candidates are counted in this many buckets, whatever their number
 # (12 MB at most). The counts only decide which n-grams are looked at first: a
@@ -253,6 +255,64 @@ def _set_maker(ngram: int):
     return make
 
 
+def _blocks(documents, ngrams):
+    """Number of blocks for so many documents with so many n-grams in all."""
+    return F.greatest(F.ceil(documents / BLOCK_DOCUMENTS), F.ceil(ngrams / BLOCK_NGRAMS)).cast("int")
+
+
+def _similar_links(sets: DataFrame, crowds: DataFrame, similarity: Fraction) -> DataFrame:
+    """Links ``a, b`` that connect all sets (``id, ngrams``) with a similar one in their crowd (``id, crowd``).
+
+    First every set is compared with those of its own block and with a few
+    sets that all blocks of the crowd see. This connects nearly all of a large
+    group of near copies, whose pairs then need no look. Only the sets outside
+    a crowd's largest group so far are compared with all others.
+    """
+    sized = sets.select("id", F.size("ngrams").alias("n"))
+    totals = crowds.join(sized, "id").groupBy("crowd").agg(
+        F.count("*").alias("size"), _blocks(F.count("*"), F.sum("n")).alias("blocks")
+    )
+    dealt = crowds.join(totals, "crowd").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    dealt = dealt.checkpoint()
+    shown = F.pmod(F.xxhash64("id", F.lit(1)), "size") < SHOWN_TO_ALL
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    compare = _comparer(similarity)
+    near = (
+        sets.join(dealt.select("id", "crowd", F.when(shown, everywhere).otherwise(F.array("block")).alias("at")), "id")
+        .select("id", "ngrams", "crowd", F.explode("at").alias("block"))
+        .groupBy("crowd", "block")
+        .applyInArrow(compare, "a long, b long")
+        .checkpoint()
+    )
+
+    found = connected_components(near).withColumnRenamed("node", "id")
+    large = dealt.where("blocks > 1").join(found, "id", "left").withColumn("group", F.coalesce("component", "id"))
+    core = large.groupBy("crowd", "group").count().groupBy("crowd").agg(F.max_by("group", "count").alias("core"))
+    large = large.join(core, "crowd").withColumn("rest", F.col("group") != F.col("core"))
+    rests = large.where("rest").join(sized, "id").groupBy("crowd").agg(
+        _blocks(F.count("*"), F.sum("n")).alias("rest_blocks")
+    )
+    own = F.pmod(F.xxhash64("id"), "rest_blocks").cast("int")
+    others = F.sequence(F.lit(0), F.col("rest_blocks") - 1)
+    # Pairs of blocks: one of the rest with one of all, or two of the rest (numbered after all).
+    pairs = F.when(
+        F.col("rest"),
+        F.concat(
+            F.transform(everywhere, lambda j: F.struct(own.alias("i"), j.alias("j"))),
+            F.transform(
+                others, lambda j: F.struct(F.least(own, j).alias("i"), (F.col("blocks") + F.greatest(own, j)).alias("j"))
+            ),
+        ),
+    ).otherwise(F.transform(others, lambda i: F.struct(i.alias("i"), F.col("block").alias("j"))))
+    far = (
+        sets.join(large.join(rests, "crowd").select("id", "crowd", pairs.alias("pairs")), "id")
+        .select("id", "ngrams", "crowd", F.explode("pairs").alias("pair"))
+        .groupBy("crowd", "pair")
+        .applyInArrow(compare, "a long, b long")
+    )
+    return near.union(far)
+
+
 def ngram_components(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ngram: int = 5, similarity: float = 0.8
 ) -> DataFrame:
@@ -301,20 +361,8 @@ def ngram_components(
     rare = candidates.select("id", "crowd", "ngrams").mapInArrow(_rarest(counts, share), "key long, id long")
     crowds = _linked_by_key(rare).select(F.col("node").alias("id"), F.col("component").alias("crowd"))
 
-    members = crowds.join(candidates.select("id", F.size("ngrams").alias("n")), "id")
-    blocks = members.groupBy("crowd").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n") / BLOCK_NGRAMS)).cast("int").alias("blocks")
-    )
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    compared = (
-        candidates.select("id", "ngrams")
-        .join(crowds.join(blocks, "crowd").withColumn("block", block), "id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("id", "ngrams", "crowd", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-        .groupBy("crowd", "i", "j")
-        .applyInArrow(_comparer(share), "a long, b long")
-    )
-    groups = connected_components(compared)
+    links = _similar_links(candidates.select("id", "ngrams"), crowds, share)
+    groups = connected_components(links)
     named = sets.join(groups, sets.first_id == groups.node, "left").select(
         "set_a", "set_b", "n_ngrams", F.coalesce("component", "first_id").alias("group")
     )
