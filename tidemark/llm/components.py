@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Links that one partition holds in a pass.
+PARTITION_LINKS = 100_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Component of every node that has a link: ``node``, ``component`` (its smallest node).
@@ -15,7 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     its smallest neighbour. Links stay as many as there are nodes, and the
     number of passes grows with the logarithm of the longest chain. Minima are
     combined before each shuffle, so a node with very many links is no
-    bottleneck. Each pass is checkpointed.
+    bottleneck. Each pass is checkpointed. Tables are kept in as many partitions
+    as their size asks for, since every pass writes files for each of them.
     """
     up = (
         links.where("a <> b")
@@ -23,16 +29,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
         .checkpoint()
     )
+    parts = max(8, math.ceil(up.count() / PARTITION_LINKS))
+    up = up.coalesce(parts)
     state = None
     while True:
         # Larger neighbours of each node go to the smallest neighbour (or the node itself).
         both = up.union(up.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).coalesce(parts)
         # Then each node's smaller neighbours, and the node, go to the smallest of them.
         low = large.groupBy("u").agg(F.min("v").alias("m"))
         moved = large.join(low, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        up = low.select("u", F.col("m").alias("v")).union(moved).distinct().checkpoint()
+        up = low.select("u", F.col("m").alias("v")).union(moved).coalesce(parts).distinct().coalesce(parts).checkpoint()
         now = up.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
             break
