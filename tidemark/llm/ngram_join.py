@@ -11,10 +11,9 @@ makes many unlike short documents agree in a word, so the groups this finds are
 split again: similar sets share one of their rarest n-grams. What is left is
 compared exactly, on the n-grams themselves.
 
-A word that holds no n-gram is not joined. A link is lost only if all of the
-three or more equal words are empty. For the smallest sets (ten n-grams) the
-chance is about 4 in a million and it falls quickly with size; it is of the
-same kind as the chance that two 64-bit hashes collide.
+Empty words are left out of the join where a document has more than D others:
+one of these must then be equal too. The few documents with D or fewer join on
+their empty words as well, so no link is lost, unless two 64-bit hashes collide.
 """
 
 from __future__ import annotations
@@ -71,7 +70,11 @@ def ngram_sets(column, ngram: int) -> Iterator[np.ndarray]:
 
 
 def _sketch_keys(grams: np.ndarray, similarity: Fraction) -> np.ndarray:
-    """Join keys of one document: one for every non-empty sketch word in each of its size bands."""
+    """Join keys of one document, from its sketch words in each of its size bands.
+
+    Two similar documents differ in at most ``segments - 3`` words, so one with
+    more non-empty words than that shares one of them; only others need the empty ones.
+    """
     n = len(grams)
     band = int(np.searchsorted(_EDGES, n, side="right")) - 1
     bands = [band]
@@ -85,6 +88,8 @@ def _sketch_keys(grams: np.ndarray, similarity: Fraction) -> np.ndarray:
         at = (grams % np.uint64(segments)).astype(np.int64)
         np.bitwise_xor.at(words, at, mix(grams))
         used = np.flatnonzero(words)
+        if len(used) <= segments - 3:
+            used = np.arange(segments)
         keys.append(mix(words[used] + mix(np.uint64(b * 2**40) + used.astype(np.uint64))))
     return np.concatenate(keys)
 
