@@ -5,7 +5,7 @@ and each n-gram's 64-bit pattern is XOR-ed into its segment's word. An n-gram
 that only one of two documents has changes at most one word, so the number of
 differing words is a lower bound of the sets' symmetric difference. Two
 documents that are similar enough differ in at most D n-grams, where D follows
-from their size, and with D + 3 segments at least three words are equal. So
+from their size, and with more than D segments some words are equal. So
 documents of one size band are joined on (segment, word). A very common line
 makes many unlike short documents agree in a word, so the groups this finds are
 split again: similar sets share one of their rarest n-grams. What is left is
@@ -14,6 +14,7 @@ compared exactly, on the n-grams themselves.
 Empty words are left out of the join where a document has more than D others:
 one of these must then be equal too. The few documents with D or fewer join on
 their empty words as well, so no link is lost, unless two 64-bit hashes collide.
+There are a few more segments than needed, which keeps such documents rare.
 """
 
 from __future__ import annotations
@@ -72,8 +73,8 @@ def ngram_sets(column, ngram: int) -> Iterator[np.ndarray]:
 def _sketch_keys(grams: np.ndarray, similarity: Fraction) -> np.ndarray:
     """Join keys of one document, from its sketch words in each of its size bands.
 
-    Two similar documents differ in at most ``segments - 3`` words, so one with
-    more non-empty words than that shares one of them; only others need the empty ones.
+    A document with more non-empty words than can differ from a similar one's
+    shares one of them; only others need the empty words.
     """
     n = len(grams)
     band = int(np.searchsorted(_EDGES, n, side="right")) - 1
@@ -83,12 +84,14 @@ def _sketch_keys(grams: np.ndarray, similarity: Fraction) -> np.ndarray:
         bands.append(band - 1)
     keys = []
     for b in bands:
-        segments = int(float(1 / similarity - 1) * _EDGES[b + 1] + 1e-6) + 3
+        apart = float(1 / similarity - 1)
+        most = int(apart * _EDGES[b + 1] + 1e-6)
+        segments = most + most // 16 + 4
         words = np.zeros(segments, dtype=np.uint64)
         at = (grams % np.uint64(segments)).astype(np.int64)
         np.bitwise_xor.at(words, at, mix(grams))
         used = np.flatnonzero(words)
-        if len(used) <= segments - 3:
+        if len(used) <= min(most, int(apart * n + 1e-6)):
             used = np.arange(segments)
         keys.append(mix(words[used] + mix(np.uint64(b * 2**40) + used.astype(np.uint64))))
     return np.concatenate(keys)
