@@ -1,12 +1,13 @@
 """Article-log jobs against equivalent SQL, plus re-poll suppression against a brute force."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.repoll import repoll_dedup
-from tidemark.plans import articles, articles_sql
+from tidemark.plans import articles, articles_sql, entities
 
 from sqlcheck import assert_same, duck
 
@@ -75,6 +76,29 @@ def test_repoll_matches_brute_force_on_article_log(spark, medium):
     assert [(r[1], r[2]) for r in rows] == [(r[1], r[2]) for r in want]
 
 
+def test_dedup_window_counts_against_plain_python(spark, medium):
+    log = entities.timed(spark, medium).select("event_id", "url", "fetched_at_ts").collect()
+    names = {}
+    for r in entities.distinct_entities(spark, medium).collect():
+        names[r.event_id] = {(e.entity, e.entity_type) for e in r.entities}
+    want = Counter()
+    for event_id, _, at in brute_force_repoll([tuple(r) for r in log], dt.timedelta(seconds=120)):
+        minute = at.replace(second=0, microsecond=0)
+        for name in names.get(event_id, ()):
+            want.update((minute - dt.timedelta(minutes=back), *name) for back in (0, 1))
+    got = entities.dedup_window_counts(spark, medium).collect()
+    assert {(r.window_start, r.entity, r.entity_type): r["count"] for r in got} == want and len(got) == len(want)
+
+
+def test_repoll_keeps_one_of_many_articles_of_a_second(spark):
+    at = dt.datetime(2024, 1, 1, 12)
+    rows = [(f"e{i:05d}", "https://live", at + dt.timedelta(seconds=i % 3)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "event_id string, url string, fetched_at_ts timestamp")
+    assert [r.event_id for r in repoll_dedup(df).collect()] == ["e00000"]
+    with pytest.raises(ValueError):
+        repoll_dedup(df, 0)
+
+
 def test_repoll_random_timelines_match_brute_force(spark):
     from hypothesis import given, settings
     from hypothesis import strategies as st

@@ -27,3 +27,8 @@ def test_late_data_is_the_gap_between_all_windows_and_counted_ones(spark, medium
     late = streams.late_data(spark, medium).groupBy().sum("late_mentions").first()[0] or 0
     assert late > 0
     assert late < total
+
+
+def test_count_stream_in_one_batch(spark, medium):
+    columns = ["window_start", "window_end", "entity", "entity_type", "count"]
+    assert_same(streams.entity_count_stream(spark, medium), duck(medium), streams_sql.ENTITY_COUNT_STREAM_SQL, columns)

@@ -16,7 +16,9 @@ timeline is cut into fixed chunks:
    chunk's real entry threshold.
 3. Per (url, chunk), the chain is replayed from that threshold.
 
-Work per task is bounded by the articles of one URL in one chunk.
+Of articles with the same URL and fetch time only the first can be kept, so
+the others go before any of this, in a partial aggregate. Fetch times are whole
+seconds: a URL has at most 3600 articles left in an hour, however many arrived.
 """
 
 from __future__ import annotations
@@ -131,6 +133,7 @@ def repoll_dedup(
     """Articles kept after suppressing re-polls closer than ``gap_seconds`` per URL.
 
     Articles with a null URL are all kept. Returns the input's columns.
+    ``gap_seconds`` must be positive.
     Work is grouped into ``buckets`` (default: the session's shuffle
     partitions) by a hash of (url, chunk), so one Python call handles many
     small chunks while a hot URL's chunks still land in different buckets.
@@ -138,6 +141,8 @@ def repoll_dedup(
     on large inputs choose ``buckets`` so each holds at most a few million
     articles (for example, input rows / 2,000,000).
     """
+    if gap_seconds <= 0:
+        raise ValueError("gap_seconds must be positive")
     spark = timed.sparkSession
     ship_package(spark)
     n = int(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -145,7 +150,15 @@ def repoll_dedup(
     chunk_us = int(chunk_seconds) * 1_000_000
     cols = timed.columns
     with_t = timed.withColumn("t", F.unix_micros("fetched_at_ts"))
-    keyed = with_t.where(F.col("url").isNotNull()).withColumn("chunk", F.floor(F.col("t") / F.lit(chunk_us)))
+    others = [c for c in cols if c not in ("url", "event_id")]
+    first = F.min(F.struct(F.col("event_id").isNull().alias("without_id"), "event_id", *others)).alias("first")
+    keyed = (
+        with_t.where(F.col("url").isNotNull())
+        .groupBy("url", "t")
+        .agg(first)
+        .select("url", "t", *[F.col("first")[c].alias(c) for c in cols if c != "url"])
+        .withColumn("chunk", F.floor(F.col("t") / F.lit(chunk_us)))
+    )
     chunk_bucket = F.pmod(F.xxhash64("url", "chunk"), F.lit(n))
 
     summaries = (

@@ -6,8 +6,6 @@ rerun never writes onto an earlier run's data.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.history import day_of_index_name
@@ -24,13 +22,6 @@ DAILY_INDEX_SINK_SQL = r"""SELECT doc_id, regexp_extract(index_name, '(\d{4}\.\d
 FROM count_index"""
 
 
-def _folder_and_glob(path: str) -> tuple[str, str | None]:
-    """A file stream reads folders; a single-file table is its folder plus a name filter."""
-    if os.path.isfile(path):
-        return os.path.dirname(path), os.path.basename(path)
-    return path, None
-
-
 def article_source(spark: SparkSession, root: str) -> DataFrame:
     """Stream the whole article log from the earliest position into a table and read it back.
 
@@ -38,7 +29,7 @@ def article_source(spark: SparkSession, root: str) -> DataFrame:
     without losing or repeating records.
     """
     out = fresh_location(spark, "article-source")
-    source, glob = _folder_and_glob(tables.table_path(root, tables.ARTICLE_LOG))
+    source, glob = tables.stream_path(spark, root, tables.ARTICLE_LOG)
     query = logs.start_log_copy(spark, source, out + "/data", out + "/checkpoint", available_now=True, file_glob=glob)
     query.awaitTermination()
     return spark.read.parquet(out + "/data").select("part_no", "log_offset", "log_ts", "value")

@@ -1,9 +1,9 @@
 """Jobs that state what the windowed count stream emits, over the whole article log.
 
-Micro-batches are the UTC hours of the records' append time, in order. The
-batch computation in :mod:`tidemark.operators.replay` reproduces the
-stream's watermark, lateness and emission exactly; the stream itself is
-started with :func:`tidemark.streaming.counts.start_entity_counts`.
+:func:`entity_count_stream` runs the stream itself, in one micro-batch. In the
+other jobs micro-batches are the UTC hours of the records' append time, in order:
+the batch computation in :mod:`tidemark.operators.replay` reproduces the
+stream's watermark, lateness and emission exactly.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from tidemark import settings
 from tidemark.operators import extract, replay, windows
 from tidemark.operators.articles import timed_articles
 from tidemark.sources import tables
+from tidemark.streaming import counts
+from tidemark.streaming.locations import fresh_location
 
 STREAM_MENTION_COLS = ("part_no", "log_offset", "log_ts", "fetched_at_ts")
 
@@ -58,10 +60,23 @@ def running_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def entity_count_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The count stream's output when the whole article log arrives as one micro-batch.
+    """Run the count stream over the whole article log as one micro-batch and read what it wrote.
 
     Nothing is late in a single batch; only windows that end at or before
     the latest mention time minus the delay are final and appear.
     """
-    ments = _batched(spark, root).withColumn("batch", F.lit(0).cast("timestamp"))
-    return windows.format_counts(replay.emitted_counts(ments))
+    out = fresh_location(spark, "entity-counts")
+    log, glob = tables.stream_path(spark, root, tables.ARTICLE_LOG)
+    query = counts.start_entity_counts(
+        spark,
+        log,
+        tables.recognized_spans(spark, root),
+        out + "/counts",
+        out + "/checkpoint",
+        available_now=True,
+        snapshot_spans=True,
+        file_glob=glob,
+    )
+    query.awaitTermination()
+    schema = "window_start timestamp, window_end timestamp, entity string, entity_type string, count long"
+    return windows.format_counts(spark.read.schema(schema).parquet(out + "/counts"))

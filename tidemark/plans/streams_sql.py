@@ -28,6 +28,19 @@ FROM marked
 WHERE counted AND window_end <= (SELECT max(fetched_at_ts) - INTERVAL 2 MINUTE FROM mentions)
 GROUP BY ALL"""
 
+# Without the time of emission, which differs from run to run.
+ENTITY_COUNT_STREAM_SQL = f"""WITH {MENTIONS_CTE.strip()},
+marked AS (
+  SELECT entity, entity_type, date_trunc('minute', fetched_at_ts) - to_minutes(r.i) AS starts
+  FROM mentions, range(2) AS r(i)
+)
+SELECT strftime(starts, '%Y-%m-%d %H:%M:%S') AS window_start,
+       strftime(starts + INTERVAL 2 MINUTE, '%Y-%m-%d %H:%M:%S') AS window_end,
+       entity, entity_type, count(*)::INTEGER AS count
+FROM marked
+WHERE starts + INTERVAL 2 MINUTE <= (SELECT max(fetched_at_ts) - INTERVAL 2 MINUTE FROM mentions)
+GROUP BY ALL"""
+
 CHECKPOINT_RESUME_SQL = APPEND_FINAL_COUNTS_SQL
 
 LATE_DATA_SQL = f"""WITH {MARKED_CTE.strip()}

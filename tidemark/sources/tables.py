@@ -20,6 +20,18 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def stream_path(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter with which a file stream reads table ``name``.
+
+    A file stream reads folders, so a single-file table is its folder plus its name.
+    """
+    path = table_path(root, name)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isFile():
+        return root, os.path.basename(path)
+    return path, None
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one Parquet table; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(root, name))

@@ -106,6 +106,7 @@ def start_entity_counts(
     as_messages: bool = False,
     max_files_per_trigger: int | None = None,
     snapshot_spans: bool = False,
+    file_glob: str | None = None,
 ) -> StreamingQuery:
     """Start the count stream over a landed article log, appending finished windows to ``out``.
 
@@ -115,13 +116,14 @@ def start_entity_counts(
     progress event's ``numRowsDroppedByWatermark``. With ``snapshot_spans``
     the span table is turned into name lists once, at start: cheaper, but only
     right for a replay, because spans recorded later are then never seen.
+    ``file_glob`` keeps only the log files whose names match it.
     """
     ensure_query_shape(
         spark,
         checkpoint,
         {"query": "entity_counts", "size": size, "slide": slide, "delay": delay, "messages": str(as_messages)},
     )
-    log = file_log_stream(spark, article_log, max_files_per_trigger)
+    log = file_log_stream(spark, article_log, max_files_per_trigger, file_glob)
     lists = name_lists_snapshot(spans) if snapshot_spans else None
     counts = window_count_stream(mention_stream(log, spans, lists), size, slide, delay)
     if as_messages:
