@@ -3,9 +3,9 @@ r"""Chat formatting for training, in SQL expressions only.
 A turn's content is a list of typed parts. Text stands as it is; images, audio
 and documents become placeholders in the same order as the list of attachment
 references, each with the number of tokens that it will expand to. Every turn
-reads ``<|turn|>role<|text|>content<|end|>``. Inside roles and texts each ``<``
-and ``\`` gets a ``\`` in front, so texts can never be taken for markers and
-the output can be read back exactly.
+reads ``<|turn|>role<|text|>content<|end|>``. Inside roles and texts each ``\``
+becomes ``\b`` and each ``<`` becomes ``\l``. No ``<`` is left in them, so texts can
+never be taken for markers and the output can be read back exactly.
 """
 
 from __future__ import annotations
@@ -22,11 +22,11 @@ PART = "struct<type:string,text:string,ref:string,tokens:int>"
 
 
 def escape(text: Column) -> Column:
-    return F.regexp_replace(text, r"([\\<])", r"\\$1")
+    return F.replace(F.replace(text, F.lit("\\"), F.lit(r"\b")), F.lit("<"), F.lit(r"\l"))
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, r"\\([\\<])", "$1")
+    return F.replace(F.replace(text, F.lit(r"\l"), F.lit("<")), F.lit(r"\b"), F.lit("\\"))
 
 
 def text_part(text: Column) -> Column:
@@ -97,7 +97,7 @@ def format_chats(
 
 def read_turns(formatted: Column) -> Column:
     """The turns of a formatted conversation as role and text, placeholders left in place."""
-    # Only markers start with a bare "<|", so cutting at them is safe.
+    # Only markers hold a "<", so cutting at them is safe.
     pieces = F.filter(F.split(formatted, r"<\|turn\|>"), lambda _, i: i > 0)
 
     def turn(piece: Column) -> Column:
