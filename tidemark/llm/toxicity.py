@@ -4,8 +4,9 @@ A noisy-channel decoder restores disguised words before they are scored:
 digits and signs that stand for letters, letters repeated for effect, and
 letters pulled apart by spaces or dots. Every way to read a token is a path
 through a lattice of characters, and the Viterbi algorithm finds the path that
-a character language model and the costs of the disguises like best. Plain
-words have one path only and skip the decoder.
+a language model and the costs of the disguises like best. Where letters are
+pulled apart, each space is read as nothing or as the border of two words.
+Plain words have one path only and skip the decoder.
 
 The score is a calibrated naive Bayes model over words that mark toxic documents.
 """
@@ -51,7 +52,8 @@ STANDS_FOR = {
 SEPARATORS = ".-_*~"
 
 _TRIM = ".,;:!?\"'()[]{}<>%&*#|/\\"
-_PULLED_APART = re.compile(r"(?<!\S)(?:[^\W\d_][ .*_~-]{1,2}){2,}[^\W\d_](?![^\W\d_])")
+# Single letters, or signs that stand for some, with one to three separators between them.
+_PULLED_APART = re.compile(r"(?<!\S)(?:(?:[^\W_]|[!$@|+])[ .*_~-]{1,3}){2,}(?:[^\W_]|[!$@|+])(?![^\W_])")
 _DISGUISE = re.compile(r"[^\W\d_]?(?:[0-9!$@|+.*_~-]|(.)\1\1)")
 _LETTER = re.compile(r"[^\W\d_]")
 # Costs in nats of reading a sign as a letter, dropping a separator and dropping a repeat.
@@ -59,42 +61,60 @@ _SWAP, _DROP = 1.0, 0.5
 
 
 class CharacterModel:
-    """Bigram probabilities of characters within words; a blank marks both ends."""
+    """Bigram probabilities of characters within words; a blank marks both ends.
 
-    def __init__(self, pairs: dict[str, int]):
+    ``words`` are known words and how often they occur. Where a known word is
+    likelier as a whole than by its characters, ``gain`` has the difference.
+    """
+
+    def __init__(self, pairs: dict[str, int], words: dict[str, int]):
         firsts = Counter()
         for pair, n in pairs.items():
             firsts[pair[0]] += n
         letters = len({p[1] for p in pairs}) + 1
         self.cost = {p: -math.log((n + 0.1) / (firsts[p[0]] + 0.1 * letters)) for p, n in pairs.items()}
         self.rare = {c: -math.log(0.1 / (n + 0.1 * letters)) for c, n in firsts.items()}
+        self.gain = {}
+        for word, n in words.items():
+            by_letter = sum(self.step(a, b) for a, b in zip(" " + word, word + " "))
+            self.gain[word] = max(0.0, by_letter + math.log(n / max(n, firsts[" "])))
+        self.begun = {word[:i] for word in words for i in range(len(word) + 1)}
 
     def step(self, before: str, after: str) -> float:
         return self.cost.get(before + after) or self.rare.get(before, 12.0)
 
 
 def restore(token: str, model: CharacterModel) -> str:
-    """The likeliest plain spelling of a lower-case token."""
-    # Best path for each last letter: its cost and the letters so far, newest first.
-    paths: dict[str, tuple[float, tuple]] = {" ": (0.0, ())}
+    """The likeliest plain spelling of a lower-case token; one with spaces can be several words."""
+    # Best path for each last letter and known word begun (None: no known word): its cost and the letters so far, newest first.
+    paths: dict[tuple[str, str | None], tuple[float, tuple]] = {(" ", ""): (0.0, ())}
     for i, sign in enumerate(token):
         readings = [(c, _SWAP) for c in STANDS_FOR.get(sign, "")]
         if sign in SEPARATORS:
             readings.append(("", _DROP))
+        if sign == " ":
+            readings.append(("", 0.0))
         # Two equal letters are ordinary spelling; in a longer run some are there for effect.
         if i and sign == token[i - 1] and sign * 3 in token[max(0, i - 2) : i + 3]:
             readings.append(("", _DROP))
         if sign not in SEPARATORS and sign not in STANDS_FOR:
             readings.append((sign, 0.0))
-        after: dict[str, tuple[float, tuple]] = {}
-        for last, (cost, letters) in paths.items():
+        after: dict[tuple[str, str | None], tuple[float, tuple]] = {}
+        for (last, word), (cost, letters) in paths.items():
             for c, extra in readings:
-                now = (cost + extra, letters) if not c else (cost + extra + model.step(last, c), (c, letters))
-                key = c or last
+                key, now = (last, word), (cost + extra, letters)
+                if c == " ":
+                    if last == " ":
+                        continue
+                    key, now = (" ", ""), (cost + model.step(last, " ") - model.gain.get(word, 0.0), (c, letters))
+                elif c:
+                    begun = None if word is None or word + c not in model.begun else word + c
+                    key, now = (c, begun), (cost + extra + model.step(last, c), (c, letters))
                 if key not in after or now[0] < after[key][0]:
                     after[key] = now
         paths = after
-    _, letters = min(((c + model.step(k, " "), l) for k, (c, l) in paths.items()), key=lambda p: p[0])
+    ends = ((cost + model.step(last, " ") - model.gain.get(word, 0.0), way) for (last, word), (cost, way) in paths.items())
+    _, letters = min(ends, key=lambda p: p[0])
     out = []
     while letters:
         c, letters = letters
@@ -118,7 +138,8 @@ def words(text: str | None, decode) -> set[str]:
         if _DISGUISE.search(core) and _LETTER.search(core):
             plain.add(decode(core))
     for match in _PULLED_APART.finditer(text):
-        plain.add(decode("".join(_LETTER.findall(match.group()))))
+        if _LETTER.search(match.group()):
+            plain.update(decode(match.group()).split())
     return _with_stems(plain)
 
 
@@ -210,7 +231,8 @@ def train(
     for word in (w for w in weights if not w.endswith("~")):
         for a, b in zip(" " + word, word + " "):
             table[a + b] += boost
-    model = ToxicityModel(weights, CharacterModel(table), prior=-2.0)
+    known = {r["word"]: r["bad"] + r["good"] + boost for r in marks if r["word"] in weights and r["word"].isalpha()}
+    model = ToxicityModel(weights, CharacterModel(table, known), prior=-2.0)
 
     def weigh(frames):
         for frame in frames:
