@@ -2,19 +2,25 @@
 
 The field tags the words of a text as beginning a secret, being inside one or
 being outside. It sees a word's shape, its neighbours and what kind of file the
-text looks like, but not the patterns. Only a word that holds a run of key
-characters with a digit or capital among them can be part of a secret; all
-other words are outside by definition. That splits a text into short chains,
-and the Viterbi algorithm over these chains gives the same tags as over the
-whole text.
+text looks like, but not the patterns. It tags every word that soon follows a
+word such as password or key, and elsewhere the words of eight characters or more
+with a digit, a sign or a capital after the first letter. All other words are
+outside by definition. That splits a text into short chains, and the Viterbi
+algorithm over these chains gives the same tags as over the whole text.
+
+The patterns label some of the words that the field learns from. So that it
+also learns what they do not describe, passwords and passphrases are made up
+and put into copies of the texts.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import string
 import zlib
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +43,13 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _KEYWORDS = ("password", "passwd", "secret", "token", "api")
 
-# A word that may hold a secret: key characters, at least one of them a digit.
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]*[0-9][A-Za-z0-9+/_=-]*")
-_LEAST_LENGTH = 12
+# Words after which every word may be a secret, and how many words that holds for.
+_CUE = re.compile(r"pass(?:word|wd|phrase|code)|pwd|secret|token|credential|api[ _-]?key|\bkey\b|\blogin\b|\bpin\b")
+_CUE_REACH = 5
+_WORD = re.compile(r"""[^\s"'<>(){}\[\],;=:]+(?:={1,2}(?![^\s"',;)]))?""")
+_LONG_WORD = re.compile(r"""[^\s"'<>(){}\[\],;=:]{8,}(?:={1,2}(?![^\s"',;)]))?""")
+# What may stand between neighbouring words of one secret.
+_BETWEEN = " \t\"'<>(){}[],;=:."
 
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 Span = tuple[str, int, int]
@@ -71,30 +81,55 @@ def _shape(word: str) -> list[str]:
         f"turns={min(turns // 2, 6)}",
         "hex" if all(c in "0123456789abcdef" for c in word) else "nohex",
         "head=" + re.sub(r"\d", "0", word[:2]),
+        "capitals inside" if any(c.isupper() for c in word[1:]) and not word.isupper() else "plain capitals",
+        "signs inside" if any(not c.isalnum() and c not in "-/.'" for c in word[1:-1]) else "no signs",
     ]
 
 
+def _candidates(text: str) -> list[tuple[int, int, int]]:
+    """Start and end of every word to tag, and how many words after a cue it comes (0: after none)."""
+    found = {}
+    for m in _LONG_WORD.finditer(text):
+        word = m.group().rstrip(".?!")
+        rest = word[1:]
+        if len(word) >= 8 and not (rest.isalpha() and rest == rest.lower()):
+            found[m.start()] = (m.start() + len(word), 0)
+    for cue in _CUE.finditer(text.lower()) if len(text.lower()) == len(text) else _CUE.finditer(text):
+        at = cue.end()
+        # The rest of the word that holds the cue is no value.
+        while at < len(text) and (text[at].isalnum() or text[at] in "_-"):
+            at += 1
+        for near in range(1, _CUE_REACH + 1):
+            m = _WORD.search(text, at)
+            if m is None:
+                break
+            at = m.end()
+            end = m.start() + len(m.group().rstrip(".?") or m.group())
+            if m.start() not in found or not 0 < found[m.start()][1] < near:
+                found[m.start()] = (end, near)
+    return [(start, *found[start]) for start in sorted(found)]
+
+
 def chains(text: str) -> list[list[tuple[int, int, list[int]]]]:
     """Chains of neighbouring candidate words: start, end and hashed features of each."""
     out: list[list[tuple[int, int, list[int]]]] = []
     file_kind = None
     last_end = -1
-    for m in _CANDIDATE.finditer(text):
-        start, end = m.span()
-        if end - start < _LEAST_LENGTH:
+    for start, end, near in _candidates(text):
+        if start < last_end:
             continue
         if file_kind is None:
             marks = text.count("=") + text.count("{") + text.count(";")
             file_kind = [f"code={min(int(200 * marks / len(text)), 5)}", f"size={min(len(text).bit_length(), 16)}"]
         before = text[max(0, start - 48) : start].split()
         after = text[end : end + 24].split()
-        names = _shape(m.group()) + file_kind
+        names = [*_shape(text[start:end]), *file_kind, f"near={near}"]
         names += [f"before={w.strip(' :=').lower()}" for w in before[-1:]]
         names += [f"before2={w.lower()}" for w in before[-2:-1]] + [f"after={w[:3].lower()}" for w in after[:1]]
         names += ["assigned" if text[max(0, start - 3) : start].strip(" \"'")[-1:] in ("=", ":") else "loose"]
         names += ["address" if text[start - 1 : start] in "@." or text[end : end + 1] in ("@", ".") else "alone"]
         item = (start, end, [zlib.crc32(n.encode()) % FEATURES for n in names])
-        if out and not text[last_end:start].strip(" \t\"'"):
+        if out and not text[last_end:start].strip(_BETWEEN):
             out[-1].append(item)
         else:
             out.append([item])
@@ -173,26 +208,64 @@ def label_chain(chain: list[tuple[int, int, list[int]]], spans: list[Span]) -> l
     return tags
 
 
+def _invented(random: Random, words: list[str]) -> str:
+    """A password that the patterns need not match: joined words, or signs and digits among letters."""
+    kind = random.randrange(4)
+    if kind == 0:
+        return "".join(random.choice(words).capitalize() for _ in range(random.randint(2, 4)))
+    if kind == 1:
+        return random.choice("-_.&+").join(random.choice(words) for _ in range(random.randint(3, 4)))
+    if kind == 2:
+        return random.choice(words).capitalize() + random.choice("!&#$%@*") + str(random.randrange(10, 9999)) + random.choice("!&#$%")
+    return "".join(random.choices(string.ascii_letters + string.digits + "!&#$%@*^+?", k=random.randint(8, 20))) + "x"
+
+
+def with_invented_secret(text: str) -> tuple[str, list[Span]]:
+    """A text with one made-up secret after a cue, one harmless cue and one joined word, and the secret's place."""
+    random = Random(zlib.crc32(text.encode("utf-8", "surrogatepass")))
+    words = [w for w in re.findall(r"[^\W\d_]{3,10}", text[:20_000])] or ["word", "other", "third"]
+    cue = random.choice(["password", "Password", "secret key", "passphrase", "login password", "api key", "token", "pwd", "key"])
+    secret = _invented(random, [w.lower() for w in words])
+    lead = cue + random.choice([": ", " = ", "=", " is ", " ", ': "'])
+    harmless = f"{random.choice(['password', 'secret', 'token', 'key', 'login'])}{random.choice([' ', ' ', ': '])}{' '.join(random.choices(words, k=4))}"
+    joined = "".join(random.choice(words).capitalize() for _ in range(2))
+    at = text.find(" ", random.randrange(len(text) + 1))
+    at = len(text) if at < 0 else at
+    before = f"{text[:at]} {joined} {random.choice(words)} {harmless} {' '.join(random.choices(words, k=3))} {lead}"
+    tail = '"' if lead.endswith('"') else ""
+    return f"{before}{secret}{tail}{text[at:]}", [("model", len(before), len(before) + len(secret))]
+
+
 def train(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_texts: int = SAMPLE_TEXTS, epochs: int = 8
 ) -> SecretTagger:
-    """Fit the field to what the patterns find in at most ``sample_texts`` texts that hold a candidate word.
+    """Fit the field to at most ``sample_texts`` texts that hold a long word with digits, and a quarter as many others.
 
-    The patterns label the words; the field learns their shapes and contexts
-    and so also recognizes keys that no pattern describes.
+    Labels are what the patterns find and one made-up secret in a copy of each text.
     """
     ship_package(docs.sparkSession)
-    likely = docs.where(F.col(text_col).rlike(r"[A-Za-z0-9+/_=-]{12}") & F.col(text_col).rlike("[0-9]{2}"))
-    sample = bounded_sample(likely.select(id_col, text_col), id_col, sample_texts)
+    docs = docs.select(id_col, text_col).where(F.length(text_col) > 0)
+    likely = F.col(text_col).rlike(r"[A-Za-z0-9+/_=-]{12}") & F.col(text_col).rlike("[0-9]{2}")
+    sample = bounded_sample(docs.where(likely), id_col, sample_texts).union(
+        bounded_sample(docs.where(~likely), id_col, sample_texts // 4)
+    )
 
     def examples(batches):
         for batch in batches:
             features, tags = [], []
             for text in batch.column(0).to_pylist():
-                spans = pattern_spans(text)
-                for chain in chains(text):
-                    features.append([f for _, _, f in chain])
-                    tags.append(label_chain(chain, spans))
+                longer, invented = with_invented_secret(text)
+                (_, low, high), = invented
+                spans = [(k, _ASSIGN.match(longer, i).start(1) if k == "assign" else i, j) for k, i, j in pattern_spans(longer)]
+                spans = invented + [s for s in spans if s[2] <= low or high <= s[1]]
+                others = 0
+                for chain in chains(longer):
+                    own = label_chain(chain, spans)
+                    # A text's secrets, what stands near the made-up one, and a few other chains.
+                    if any(own) or abs(chain[0][0] - low) < 150 or others < 4:
+                        others += not any(own)
+                        features.append([f for _, _, f in chain[:40]])
+                        tags.append(own[:40])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(features, pa.list_(pa.list_(pa.int32()))), pa.array(tags, pa.list_(pa.int32()))],
                 names=["features", "tags"],
