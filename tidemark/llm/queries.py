@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language, mixing, neighbours, ngram_join, packing, passages, quality, secrets, toxicity
+from tidemark.llm import language, mixing, neighbours, ngram_join, packing, passages, quality, secrets, toxicity, whitening
 from tidemark.llm.samples import text_crc
+from tidemark.llm.vectors import fixed_point, is_finite, same_length
 from tidemark.sources.tables import read_table
 
 
@@ -105,3 +106,40 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's links to others of its label, and whether it stands for its group."""
     found = neighbours.near_vectors(read_table(spark, folder, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in terms of the table's four main components, one row per component.
+
+    Entries are taken as whole multiples of 1/256, and equal vectors count once
+    when the components are learned. ``deviation`` is the squared distance from
+    the mean times the squared number of fitted vectors; null where a long
+    cannot hold it.
+    """
+    vectors = read_table(spark, folder, "embeddings").where(is_finite(F.col("embedding")))
+    vectors = same_length(vectors.select("vec_id", fixed_point(F.col("embedding"), 256).alias("x")), "x")
+    fitted = vectors.select("x").distinct().checkpoint()
+    model = whitening.fit(fitted, "x", components=4)
+    error = whitening.identity_error(fitted, "x", model)
+
+    def total(products):
+        return F.aggregate(products, F.lit(0).cast("long"), lambda a, b: a + b).cast("decimal(38,0)")
+
+    # The sum of (n * x - sum) ** 2, multiplied out so that it stays exact at any size.
+    sums = [int(s) for s in model.sums]
+    n = F.lit(model.n).cast("decimal(38,0)")
+    squares = total(F.transform("x", lambda v: v * v))
+    crossed = total(F.zip_with("x", F.lit(sums).cast("array<bigint>"), lambda v, s: v * s))
+    deviation = n * n * squares - 2 * n * crossed + F.lit(sum(s * s for s in sums)).cast("decimal(38,0)")
+    white = whitening.whiten(vectors, "x", model)
+    return white.select(
+        "vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("component", "whitened")
+    ).select(
+        "vec_id",
+        (F.col("component") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "component").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
