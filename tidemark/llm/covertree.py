@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-LEAF_ROWS = 256
+LEAF_ROWS = 1024
 CHILDREN = 16
 # Leaves stop splitting at this many nodes; larger ones cost time, not results.
 MOST_NODES = 512
