@@ -8,10 +8,13 @@ it does not, the package is zipped once per application and shipped with
 
 from __future__ import annotations
 
+import ctypes
 import os
 import tempfile
 import zipfile
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 _SHIPPED: set[str] = set()
@@ -33,3 +36,29 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, parent))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def returning_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Let a function over Arrow batches give freed memory back to the system after each batch.
+
+    Python workers outlive their tasks, and both Arrow and the C library keep
+    what a batch has freed. Over a job of several stages every idle worker would
+    hold the most that any of them needed.
+    """
+
+    def run(batches: Iterator) -> Iterator:
+        for result in task(batches):
+            yield result
+            del result
+            _release_memory()
+        _release_memory()
+
+    return run
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    # Other C libraries than glibc have no such call.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
