@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.workers import ship_package
+from tidemark.workers import returning_memory, ship_package
 
 # Links that one partition holds in a pass.
 PARTITION_LINKS = 100_000
@@ -64,11 +64,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     as their size asks for, since every pass writes files for each of them.
     """
     ship_package(links.sparkSession)
-    up = links.where("a <> b").select("a", "b").mapInArrow(_contract, "u long, v long").checkpoint()
+    up = links.where("a <> b").select("a", "b").mapInArrow(returning_memory(_contract), "u long, v long").checkpoint()
     left = up.count()
     parts = max(8, math.ceil(left / PARTITION_LINKS))
     done = left <= TASK_LINKS
-    up = up.coalesce(1).mapInArrow(_contract, "u long, v long").checkpoint() if done else up.coalesce(parts)
+    up = up.coalesce(1).mapInArrow(returning_memory(_contract), "u long, v long").checkpoint() if done else up.coalesce(parts)
     state = None
     while not done:
         # Larger neighbours of each node go to the smallest neighbour (or the node itself).

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.samples import bounded_sample
 from tidemark.llm.textarrays import TextRun, text_runs
-from tidemark.workers import ship_package
+from tidemark.workers import returning_memory, ship_package
 
 UNKNOWN = "und"
 BUCKETS = 1 << 14
@@ -114,7 +114,7 @@ def train(
     sample = bounded_sample(known.select(id_col, text_col, lang_col), id_col, sample_texts)
     rows = (
         sample.select(lang_col, text_col)
-        .mapInArrow(_featurize, "lang string, buckets array<int>, shares array<float>")
+        .mapInArrow(returning_memory(_featurize), "lang string, buckets array<int>, shares array<float>")
         .toArrow()
     )
     names = rows.column("lang").to_pylist()
@@ -193,7 +193,7 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Da
             yield batch.append_column("lang_score", pa.array(p.max(axis=1) if len(p) else p[:, 0]))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    scored = docs.mapInArrow(score, f"{schema}, lang_pred string, lang_score double")
+    scored = docs.mapInArrow(returning_memory(score), f"{schema}, lang_pred string, lang_score double")
     letters: Column = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     return scored.select(
         *docs.columns,

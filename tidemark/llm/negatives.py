@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.covertree import CoverTree, Queries
 from tidemark.llm.vectors import fixed_point, is_finite, matrix, same_length
-from tidemark.workers import ship_package
+from tidemark.workers import returning_memory, ship_package
 
 # Vectors of one tree, queries that one task holds, and the most shards that all rows are dealt into.
 TREE_ROWS = 8192
@@ -100,7 +100,7 @@ def _best(queries: DataFrame, rows: DataFrame, n_rows: int, same: bool, count: i
     )
     both = asked.unionByName(offered, allowMissingColumns=True).withColumn("part", F.col("block") * shards + F.col("shard"))
     dealt = both.drop("block", "shard").repartition(shards * blocks, "part").sortWithinPartitions("part", "candidate")
-    found = dealt.mapInArrow(_searcher(same, count), FOUND)
+    found = dealt.mapInArrow(returning_memory(_searcher(same, count)), FOUND)
     order = Window.partitionBy("anchor", "positive").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.workers import ship_package
+from tidemark.workers import returning_memory, ship_package
 
 TREES = 4
 LEAF_VECTORS = 512
@@ -173,7 +173,7 @@ def near_vectors(
             yield batch.append_column("leaves", pa.array(leaves, pa.list_(pa.int64())))
 
     routed = classes.select("label", "dimension", "id", "copies", "vector").mapInArrow(
-        route, "label string, dimension int, id long, copies long, vector array<double>, leaves array<long>"
+        returning_memory(route), "label string, dimension int, id long, copies long, vector array<double>, leaves array<long>"
     )
     placed = routed.checkpoint()
     leaf = ["label", "dimension", "leaf"]

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import connected_components
 from tidemark.llm.textarrays import distinct, mix, text_runs
 from tidemark.streaming.locations import fresh_location
-from tidemark.workers import ship_package
+from tidemark.workers import returning_memory, ship_package
 
 # Size bands: each is this much wider than the one before.
 BAND_RATIO = 1.35
@@ -247,7 +247,7 @@ def _rarest(counts: np.ndarray, similarity: Fraction):
 def _linked_by_key(keys: DataFrame) -> DataFrame:
     """Groups of the nodes (second column) that share keys (first column), directly or through others."""
     key, node = keys.columns
-    stars = keys.repartition(key).sortWithinPartitions(key, node).mapInArrow(_stars, "a long, b long")
+    stars = keys.repartition(key).sortWithinPartitions(key, node).mapInArrow(returning_memory(_stars), "a long, b long")
     return connected_components(stars)
 
 
@@ -343,7 +343,7 @@ def ngram_components(
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     place = fresh_location(spark, "ngram-sketches")
     source.mapInArrow(
-        _sketcher(ngram, share), "id long, n_ngrams long, set_a long, set_b long, keys array<long>"
+        returning_memory(_sketcher(ngram, share)), "id long, n_ngrams long, set_a long, set_b long, keys array<long>"
     ).write.parquet(place)
     sketches = spark.read.parquet(place)
 
@@ -358,15 +358,15 @@ def ngram_components(
     )
     place = fresh_location(spark, "ngram-candidates")
     source.join(members, "id").select("id", "set_a", "crowd", "text").mapInArrow(
-        _set_maker(ngram), "id long, set_a long, crowd long, ngrams array<long>"
+        returning_memory(_set_maker(ngram)), "id long, set_a long, crowd long, ngrams array<long>"
     ).write.parquet(place)
     candidates = spark.read.parquet(place)
 
-    tally = candidates.select("ngrams").mapInArrow(_tally, "bucket long, n long").groupBy("bucket").agg(F.sum("n"))
+    tally = candidates.select("ngrams").mapInArrow(returning_memory(_tally), "bucket long, n long").groupBy("bucket").agg(F.sum("n"))
     bucket, n = (column.to_numpy() for column in tally.toArrow().columns)
     counts = np.zeros(COUNT_BUCKETS, dtype=np.int64)
     counts[bucket] = n
-    rare = candidates.select("id", "crowd", "ngrams").mapInArrow(_rarest(counts, share), "key long, id long")
+    rare = candidates.select("id", "crowd", "ngrams").mapInArrow(returning_memory(_rarest(counts, share)), "key long, id long")
     crowds = _linked_by_key(rare).select(F.col("node").alias("id"), F.col("component").alias("crowd"))
 
     links = _similar_links(candidates.select("id", "ngrams"), crowds, share)

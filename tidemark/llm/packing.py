@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.textarrays import TextRun, distinct, grouped, text_runs
-from tidemark.workers import ship_package
+from tidemark.workers import returning_memory, ship_package
 
 SEQUENCE_LENGTH = 2048
 OPEN_SEQUENCES = 65_536
@@ -30,7 +30,7 @@ OPEN_SEQUENCES = 65_536
 GROUP_PIECES = 65_536
 
 # Words whose ids a task remembers.
-_REMEMBERED_WORDS = 3_000_000
+_REMEMBERED_WORDS = 1_000_000
 
 
 @lru_cache(maxsize=2)
@@ -171,7 +171,7 @@ def token_pieces(
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     schema = f"`{id_col}` {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
-    return docs.select(id_col, text_col).mapInArrow(cut, schema)
+    return docs.select(id_col, text_col).mapInArrow(returning_memory(cut), schema)
 
 
 class OpenSequences:
@@ -242,7 +242,7 @@ def pack(
     return (
         pieces.hint("rebalance")
         .sortWithinPartitions(F.xxhash64(*plain))
-        .mapInArrow(fill, f"{schema}, sequence_id long, offset long")
+        .mapInArrow(returning_memory(fill), f"{schema}, sequence_id long, offset long")
     )
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.workers import ship_package
+from tidemark.workers import returning_memory, ship_package
 
 # Characters that the gear hash remembers.
 _WINDOW = 16
@@ -99,7 +99,7 @@ def chunk_ends(docs: DataFrame, least_characters: int) -> DataFrame:
                     names=["id", "end", "digest", "first_end"],
                 )
 
-    return docs.mapInArrow(split, "id long, end int, digest long, first_end int")
+    return docs.mapInArrow(returning_memory(split), "id long, end int, digest long, first_end int")
 
 
 def equal_stretches(one: str, other: str, least_characters: int) -> list[tuple[int, int]]:
@@ -191,7 +191,7 @@ def repeated_passages(
             yield pa.RecordBatch.from_arrays([pa.array(table[:, i]) for i in range(5)], names=names)
 
     shown = both.select("id", "first_id", "shift", "low", "n", "own", "other")
-    passages = shown.mapInArrow(compare, "id long, start long, end long, first_id long, n long")
+    passages = shown.mapInArrow(returning_memory(compare), "id long, start long, end long, first_id long, n long")
     return (
         passages.groupBy("id", "start", "end", "first_id")
         .agg(F.max("n").alias("n_copies"))

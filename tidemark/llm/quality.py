@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.samples import bounded_sample
 from tidemark.llm.textarrays import TextRun, distinct, grouped, text_runs, triples
-from tidemark.workers import ship_package
+from tidemark.workers import returning_memory, ship_package
 
 SAMPLE_ROWS = 50_000
 
@@ -110,7 +110,7 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=others + COUNTS)
 
     fields = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in others] + [f"{c} long" for c in COUNTS]
-    return docs.mapInArrow(count, ", ".join(fields))
+    return docs.mapInArrow(returning_memory(count), ", ".join(fields))
 
 
 @dataclass(frozen=True)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.samples import bounded_sample
-from tidemark.workers import ship_package
+from tidemark.workers import returning_memory, ship_package
 
 SAMPLE_TEXTS = 4_000
 FEATURES = 1 << 12
@@ -271,7 +271,7 @@ def train(
                 names=["features", "tags"],
             )
 
-    rows = sample.select(text_col).mapInArrow(examples, "features array<array<int>>, tags array<int>").toArrow()
+    rows = sample.select(text_col).mapInArrow(returning_memory(examples), "features array<array<int>>, tags array<int>").toArrow()
     seen = sorted(zip(rows.column("features").to_pylist(), rows.column("tags").to_pylist()))
     # A tag other than outside must be earned.
     model = SecretTagger(np.zeros((FEATURES, 3)), np.zeros((3, 3)))
@@ -328,7 +328,7 @@ def _with_spans(docs: DataFrame, model: SecretTagger, text_col: str, redact: boo
                 yield batch.append_column("secret_spans", pa.array(rows, kind))
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
-    return docs.mapInArrow(find, ", ".join(fields if redact else [*fields, f"secret_spans {SPANS}"]))
+    return docs.mapInArrow(returning_memory(find), ", ".join(fields if redact else [*fields, f"secret_spans {SPANS}"]))
 
 
 def _redacted(text: str | None, spans: list[Span]) -> str | None:

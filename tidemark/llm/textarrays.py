@@ -15,7 +15,7 @@ import pyarrow as pa
 
 # Texts are handled in runs of about this many bytes, so that memory follows
 # the longest text and not the size of an Arrow batch.
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 19
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.samples import bounded_sample
-from tidemark.workers import ship_package
+from tidemark.workers import returning_memory, ship_package
 
 SAMPLE_TEXTS = 20_000
 
@@ -260,4 +260,4 @@ def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> Data
             yield batch.append_column("toxicity", pa.array(scores, pa.float64()))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(add, f"{schema}, toxicity double")
+    return docs.mapInArrow(returning_memory(add), f"{schema}, toxicity double")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tidemark.llm.vectors import matrix
-from tidemark.workers import ship_package
+from tidemark.workers import returning_memory, ship_package
 
 PASSES = 3
 # Components that explain less than this share of the largest one's variance are rounding noise.
@@ -69,7 +69,7 @@ def _summed(vectors: DataFrame, vector_col: str, summands: Callable[[np.ndarray]
         if np.ndim(total):
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["at", "value"])
 
-    parts = vectors.select(vector_col).mapInArrow(partial, "at long, value double")
+    parts = vectors.select(vector_col).mapInArrow(returning_memory(partial), "at long, value double")
     summed = parts.groupBy("at").agg(F.sum("value").alias("value")).toArrow()
     return summed.column("value").to_numpy()[np.argsort(summed.column("at").to_numpy())]
 
@@ -160,4 +160,4 @@ def whiten(vectors: DataFrame, vector_col: str, model: Whitening, name: str = "w
             ends = np.arange(len(batch) + 1, dtype=np.int32) * white.shape[1]
             yield batch.append_column(name, pa.ListArray.from_arrays(pa.array(ends), pa.array(white.ravel())))
 
-    return rows.mapInArrow(add, StructType([*rows.schema, StructField(name, ArrayType(DoubleType()))]))
+    return rows.mapInArrow(returning_memory(add), StructType([*rows.schema, StructField(name, ArrayType(DoubleType()))]))
