@@ -89,10 +89,15 @@ def mix(
     """
     spark = docs.sparkSession
     ship_package(spark)
-    docs = docs.drop("size", "source_size", "target", "taken")
-    sized = docs.withColumn("size", F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long"))
+    # The input's columns stay together in one, so that none can clash with those made here.
+    sized = docs.drop("size", "source_size", "target", "taken").select(
+        F.struct("*").alias("row"),
+        F.col(id_col).alias("id"),
+        F.col(source_col).alias("source"),
+        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+    )
     # UTF-8 bytes sort by code point.
-    totals = sized.groupBy(source_col).agg(F.sum("size").alias("n")).collect()
+    totals = sized.groupBy("source").agg(F.sum("size").alias("n")).collect()
     totals.sort(key=lambda r: (r[0] is None, (r[0] or "").encode()))
     names, sizes = [r[0] for r in totals], [r["n"] for r in totals]
     by_source = (
@@ -109,8 +114,8 @@ def mix(
         ],
         "source_no int, source_name string, source_size long, target double, source_blocks long, shards long",
     )
-    placed = sized.join(F.broadcast(plan), F.col(source_col).eqNullSafe(F.col("source_name"))).withColumn(
-        "shard", F.pmod(F.xxhash64(F.lit(seed), id_col), "shards")
+    placed = sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("source_name"))).withColumn(
+        "shard", F.pmod(F.xxhash64(F.lit(seed), "id"), "shards")
     )
 
     def deal(cells: pd.DataFrame) -> pd.DataFrame:
@@ -123,7 +128,7 @@ def mix(
 
     line = (
         Window.partitionBy("source_no", "shard")
-        .orderBy(F.xxhash64(F.lit(seed + 1), id_col), id_col, "size")
+        .orderBy(F.xxhash64(F.lit(seed + 1), "id"), "id", "size")
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     # Whole rounds take every document once; the blocks that are left go to the first words in line.
@@ -133,12 +138,12 @@ def mix(
     first = F.greatest(F.lit(0), F.least(F.col("size"), over - F.sum("size").over(line) + F.col("size")))
     taken = (rounds * F.col("size") + first).cast("long")
     return placed.join(quotas, ["source_no", "shard"]).select(
-        *docs.columns, "size", "source_size", "target", taken.alias("taken")
+        "row.*", "size", "source_size", "target", taken.alias("taken")
     )
 
 
 def mixed_documents(mixed: DataFrame) -> DataFrame:
     """Each document as often as the mix takes it, rounded to whole documents."""
     times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size")).cast("int")).otherwise(1)
-    repeated = mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(0), times)))
-    return repeated.drop("copy", "size", "source_size", "target", "taken")
+    row = F.struct(*[mixed[f"`{c}`"] for c in mixed.columns if c not in ("size", "source_size", "target", "taken")])
+    return mixed.select(row.alias("row"), F.explode(F.array_repeat(F.lit(0), times))).select("row.*")

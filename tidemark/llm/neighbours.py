@@ -4,7 +4,9 @@ Each tree splits the vectors again and again at the median of a random
 direction. Vectors close to a split go to both sides, so that near neighbours
 seldom part, and those that do in one tree meet in another. Vectors are only
 compared within leaves. The trees are fitted on a bounded sample; every vector
-is sorted into all of them.
+is sorted into all of them. Trees are as deep as the whole table asks for: nodes
+below those that the sample can tell apart split where the sample of the node
+above them does.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from tidemark.workers import returning_memory, ship_package
 TREES = 4
 LEAF_VECTORS = 512
 SAMPLE_VECTORS = 20_000
+# Sample vectors that a median is taken of, at least.
+NODE_SAMPLE = 16
 
 
 class Forest:
@@ -30,42 +34,49 @@ class Forest:
     def __init__(self, trees: int, similarity: float):
         self.trees = trees
         self.distance = math.sqrt(max(0.0, 2 - 2 * similarity))
-        self.splits: dict[tuple, tuple[np.ndarray, np.ndarray]] = {}
+        self.splits: dict[tuple, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
 
     def fit(self, group: tuple, vectors: np.ndarray, expected: float, leaf_vectors: int) -> None:
         """Learn the splits of a group from sample vectors of length 1; ``expected`` is its full size."""
-        depth = 0
-        while expected / 2**depth > leaf_vectors and len(vectors) / 2**depth > 16:
-            depth += 1
+        depth = max(0, math.ceil(math.log2(max(expected, 1) / leaf_vectors)))
+        known = min(depth, max(0, int(math.log2(max(len(vectors), 1) / NODE_SAMPLE))))
         random = np.random.default_rng([self.trees, vectors.shape[1]])
         directions = random.normal(size=(self.trees, depth, vectors.shape[1]))
         directions /= np.linalg.norm(directions, axis=2, keepdims=True)
-        limits = np.zeros((self.trees, 2**depth))
+        limits = np.zeros((self.trees, 2**known))
+        deeper = np.zeros((self.trees, depth - known, 2**known))
         for t in range(self.trees):
             node = np.ones(len(vectors), dtype=np.int64)
-            for level in range(depth):
+            for level in range(known):
                 along = vectors @ directions[t, level]
                 for n in range(2**level, 2 ** (level + 1)):
                     own = along[node == n]
                     limits[t, n] = np.median(own) if len(own) else 0.0
                 node = 2 * node + (along > limits[t, node])
-        self.splits[group] = directions, limits
+            if depth > known:
+                along = vectors @ directions[t, known:].T
+                for n in np.unique(node):
+                    deeper[t, :, n - 2**known] = np.median(along[node == n], axis=0)
+        self.splits[group] = directions, limits, deeper
 
     def leaves(self, group: tuple, vectors: np.ndarray) -> list[list[int]]:
         """Leaves of each vector over all trees, in ascending order."""
         found: list[list[int]] = [[] for _ in range(len(vectors))]
         if group not in self.splits:
             return [[0] for _ in found]
-        directions, limits = self.splits[group]
+        directions, limits, deeper = self.splits[group]
+        known = limits.shape[1].bit_length() - 1
         margin = 1.25 * self.distance / math.sqrt(vectors.shape[1])
         for t in range(self.trees):
             row, node = np.arange(len(vectors)), np.ones(len(vectors), dtype=np.int64)
             for level in range(directions.shape[1]):
-                beyond = (vectors @ directions[t, level])[row] - limits[t, node]
+                below = level - known
+                limit = limits[t, node] if below < 0 else deeper[t, below, (node >> below) - 2**known]
+                beyond = (vectors @ directions[t, level])[row] - limit
                 right, left = beyond > -margin, beyond <= margin
                 row, node = np.concatenate((row[left], row[right])), np.concatenate((2 * node[left], 2 * node[right] + 1))
             for i, n in zip(row.tolist(), node.tolist()):
-                found[i].append(t << 32 | n)
+                found[i].append(t << 40 | n)
         return [sorted(x) for x in found]
 
 

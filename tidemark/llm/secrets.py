@@ -19,7 +19,9 @@ import math
 import re
 import string
 import zlib
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 from random import Random
 
 import numpy as np
@@ -31,6 +33,8 @@ from tidemark.llm.samples import bounded_sample
 from tidemark.workers import returning_memory, ship_package
 
 SAMPLE_TEXTS = 4_000
+# What training takes of a text's words without secrets. Searching takes them all.
+OTHER_CHAINS, CHAIN_WORDS = 4, 40
 FEATURES = 1 << 12
 
 # Pattern kinds in the order in which spans with the same start are listed; "model" spans come last.
@@ -242,6 +246,8 @@ def train(
     """Fit the field to at most ``sample_texts`` texts that hold a long word with digits, and a quarter as many others.
 
     Labels are what the patterns find and one made-up secret in a copy of each text.
+    Of the chains without a secret, each text gives those near the made-up one
+    and ``OTHER_CHAINS`` more; a chain is learned up to ``CHAIN_WORDS`` words.
     """
     ship_package(docs.sparkSession)
     docs = docs.select(id_col, text_col).where(F.length(text_col) > 0)
@@ -262,10 +268,10 @@ def train(
                 for chain in chains(longer):
                     own = label_chain(chain, spans)
                     # A text's secrets, what stands near the made-up one, and a few other chains.
-                    if any(own) or abs(chain[0][0] - low) < 150 or others < 4:
+                    if any(own) or abs(chain[0][0] - low) < 150 or others < OTHER_CHAINS:
                         others += not any(own)
-                        features.append([f for _, _, f in chain[:40]])
-                        tags.append(own[:40])
+                        features.append([f for _, _, f in chain[:CHAIN_WORDS]])
+                        tags.append(own[:CHAIN_WORDS])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(features, pa.list_(pa.list_(pa.int32()))), pa.array(tags, pa.list_(pa.int32()))],
                 names=["features", "tags"],
@@ -287,8 +293,18 @@ def train(
 def find_spans(text: str | None, model: SecretTagger) -> tuple[list[Span], list[Span]]:
     """The pattern spans of a text, and these together with the field's that overlap none of them."""
     base = pattern_spans(text or "")
-    more = [s for s in model.spans(text or "") if not any(b[1] < s[2] and s[1] < b[2] for b in base)]
-    return base, sorted(base + more, key=lambda s: (s[1], KINDS.index(s[0])))
+    def order(span: Span) -> tuple[int, int]:
+        return span[1], KINDS.index(span[0])
+
+    # Both lists are ordered by start; how far the pattern spans up to each one reach tells whether any overlaps.
+    starts = [b[1] for b in base]
+    reach = list(accumulate((b[2] for b in base), max))
+    more = []
+    for span in model.spans(text or ""):
+        before = bisect_left(starts, span[2])
+        if not before or reach[before - 1] <= span[1]:
+            more.append(span)
+    return base, sorted(base + more, key=order)
 
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
