@@ -3,6 +3,7 @@
 import re
 import unicodedata
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import lexicon
@@ -65,6 +66,14 @@ def test_long_list(spark):
     assert [x.entity for x in _found(df, lex)[0].e] == ["Name 7", "Name 249999"]
 
 
+@pytest.fixture(params=["pattern", "join"])
+def matcher(request, monkeypatch):
+    """Run a test with both ways to match names."""
+    if request.param == "join":
+        monkeypatch.setattr(lexicon, "PATTERN_NAMES", 0)
+
+
+@pytest.mark.usefixtures("matcher")
 def test_built_rows(spark):
     # Names and sentences made up for the test.
     lex = spark.createDataFrame(
@@ -87,6 +96,7 @@ def test_built_rows(spark):
         ("New York Times", "ORG"), ("At&T", "ORG"), ("Acme", "ORG"), ("Acme", "PRODUCT"), ("New York", "GPE")]
 
 
+@pytest.mark.usefixtures("matcher")
 def test_article_log_matches_brute_force(spark, small):
     got = entities.lexicon_entity_extraction(spark, small).collect()
     from tidemark.plans import articles
@@ -123,6 +133,7 @@ def test_lexicon_coverage_matches_a_python_count(spark, small):
     assert got == {k: tuple(v) for k, v in want.items()}
 
 
+@pytest.mark.usefixtures("matcher")
 def test_random_texts_match_brute_force(spark):
     from hypothesis import given, settings
     from hypothesis import strategies as st

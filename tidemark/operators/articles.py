@@ -12,7 +12,6 @@ from tidemark.functions.codec import (
     decode_json_fields,
     encode_json,
     is_empty_message,
-    is_json_object,
     utf8_text,
 )
 from tidemark.functions.text import code_point_prefix, is_blank
@@ -39,10 +38,9 @@ def decode_articles(log: DataFrame, keep: tuple[str, ...] = POSITION) -> DataFra
     ignored and nothing is trimmed.
     """
     text = utf8_text("value")
-    fields = decode_json_fields(text, ARTICLE_SCHEMA)
-    return log.where(~is_empty_message(text)).select(
-        *keep, *[fields[f].alias(f) for f in ARTICLE_FIELDS]
-    )
+    fields = F.array_compact(F.array(decode_json_fields(text, ARTICLE_SCHEMA)))
+    # As a generator's output, the fields are parsed once, whatever is filtered by them later.
+    return log.where(~is_empty_message(text)).select(*keep, F.inline_outer(fields))
 
 
 def timed_articles(log: DataFrame, keep: tuple[str, ...] = POSITION) -> DataFrame:
@@ -77,17 +75,16 @@ def bounded_text(text: Column | str, limit: int = settings.TEXT_LIMIT) -> Column
     return F.when(is_blank(col), F.lit(None).cast("string")).otherwise(code_point_prefix(col, limit))
 
 
-def rejection_reason(text: Column) -> Column:
-    """The first reason why a message is no valid article, or null."""
-    fields = decode_json_fields(text, ARTICLE_SCHEMA)
+def rejection_reason(text: Column, article: Column) -> Column:
+    """The first reason why a message, decoded to ``article``, is no valid one; null if it is."""
     missing = F.lit(False)
     for f in REQUIRED_FIELDS:
-        missing = missing | fields[f].isNull()
+        missing = missing | article[f].isNull()
     return (
         F.when(is_empty_message(text), F.lit(REASON_EMPTY))
-        .when(~is_json_object(text), F.lit(REASON_MALFORMED))
+        .when(article.isNull(), F.lit(REASON_MALFORMED))
         .when(missing, F.lit(REASON_MISSING_FIELD))
-        .when(parse_fetched_at(fields["fetched_at"]).isNull(), F.lit(REASON_BAD_TIME))
+        .when(parse_fetched_at(article["fetched_at"]).isNull(), F.lit(REASON_BAD_TIME))
     )
 
 
@@ -97,7 +94,8 @@ def quarantine(log: DataFrame) -> DataFrame:
     ``raw`` is the message as UTF-8 text, so a dead-letter sink can keep it.
     """
     text = utf8_text("value")
-    return log.select("part_no", "log_offset", rejection_reason(text).alias("reason"), text.alias("raw"))
+    decoded = log.select("part_no", "log_offset", text.alias("raw"), decode_json_fields(text, ARTICLE_SCHEMA).alias("article"))
+    return decoded.select("part_no", "log_offset", rejection_reason(F.col("raw"), F.col("article")).alias("reason"), "raw")
 
 
 def redelivery_dedup(timed: DataFrame) -> DataFrame:
@@ -142,7 +140,6 @@ def encode_articles(log: DataFrame) -> DataFrame:
     Only records that decode as JSON objects are kept; a missing field is
     written as ``null`` and unknown fields are dropped.
     """
-    text = utf8_text("value")
-    fields = decode_json_fields(text, ARTICLE_SCHEMA)
-    value = encode_json([(f, fields[f]) for f in ARTICLE_FIELDS], keep_nulls=True)
-    return log.where(is_json_object(text)).select("part_no", "log_offset", value.alias("value"))
+    fields = F.array_compact(F.array(decode_json_fields(utf8_text("value"), ARTICLE_SCHEMA)))
+    value = encode_json([(f, F.col(f)) for f in ARTICLE_FIELDS], keep_nulls=True)
+    return log.select("part_no", "log_offset", F.inline(fields)).select("part_no", "log_offset", value.alias("value"))

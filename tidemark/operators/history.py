@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark import settings
 from tidemark.functions.codec import (
-    COUNT_SCHEMA,
-    decode_json_fields,
+    decode_count,
     is_json_object,
-    json_field_text,
     utf8_text,
     whole_number,
 )
@@ -26,14 +24,8 @@ def decode_counts(log: DataFrame, keep: tuple[str, ...] = ("part_no", "log_offse
     ``count_raw`` is the count field as text (a number's digits or a string's
     content); ``count_text`` is its JSON text exactly as sent.
     """
-    text = utf8_text("value")
-    fields = decode_json_fields(text, COUNT_SCHEMA)
-    return log.where(is_json_object(text)).select(
-        *keep,
-        *[fields[f].alias(f) for f in TEXT_FIELDS],
-        fields["count"].alias("count_raw"),
-        json_field_text(text, "count").alias("count_text"),
-    )
+    fields = F.array_compact(F.array(decode_count(utf8_text("value"))))
+    return log.select(*keep, F.inline(fields))
 
 
 def undecodable_counts(log: DataFrame) -> DataFrame:

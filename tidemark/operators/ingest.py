@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark import settings
-from tidemark.functions.codec import ARTICLE_FIELDS, encode_json, is_json_object, is_one_json_value
+from tidemark.functions.codec import ARTICLE_FIELDS, encode_json, is_json, json_array_items, number_as_sent
 from tidemark.functions.text import is_blank, strip_keep_null, strip_text
 from tidemark.functions.times import fetch_time_text
 
@@ -29,41 +29,30 @@ MISSING_HEADLINE = "missing_headline"
 MISSING_URL = "missing_url"
 
 
-def payload_items(payload: Column | str = "payload") -> Column:
-    """The elements of a JSON-array body as JSON text; null for any other body."""
-    col = F.col(payload) if isinstance(payload, str) else payload
-    # Elements stay JSON: a string element keeps its quotes and so never passes for an object.
-    parsed = F.from_json(F.when(is_one_json_value(col), col), "array<variant>")
-    return F.transform(parsed, lambda item: F.to_json(item))
+def is_object(item: Column) -> Column:
+    """True for an element of a JSON array that is an object (see ``json_array_items``)."""
+    return F.coalesce(item.startswith("{"), F.lit(False))
 
 
 def item_fields(item: Column) -> Column:
-    """The four item fields as sent, or nulls when the element is not an object."""
-    parsed = F.from_json(item, ITEM_SCHEMA)
-    return F.when(is_json_object(item), parsed).otherwise(
-        F.struct(*[F.lit(None).cast("string").alias(f) for f in ITEM_FIELDS])
-    )
+    """The four fields of an element; null when it is not an object."""
+    return F.when(is_object(item), F.from_json(item, ITEM_SCHEMA))
 
 
 def is_publishable(item: Column) -> Column:
     """An object element whose stripped headline and url are both non-empty."""
-    fields = F.from_json(item, ITEM_SCHEMA)
-    return (
-        is_json_object(item)
-        & (strip_text(fields["headline"]) != "")
-        & (strip_text(fields["url"]) != "")
-    )
+    fields = item_fields(item)
+    return is_object(item) & (strip_text(fields["headline"]) != "") & (strip_text(fields["url"]) != "")
 
 
 def scan_items(polls: DataFrame, keep: tuple[str, ...] = ("poll_id",)) -> DataFrame:
     """One row per array element: ``item_no`` (from 0), ``is_object`` and the four fields as sent."""
-    exploded = polls.select(*keep, F.posexplode(payload_items("payload")).alias("item_no", "item"))
-    fields = item_fields(F.col("item"))
-    return exploded.select(
-        *keep,
-        F.col("item_no").cast("int").alias("item_no"),
-        is_json_object("item").alias("is_object"),
-        *[fields[f].alias(f) for f in ITEM_FIELDS],
+    exploded = polls.select(*keep, "payload", F.posexplode(json_array_items("payload")).alias("item_no", "item"))
+    parsed = exploded.select("*", item_fields(F.col("item")).alias("fields"))
+    sent = [number_as_sent(F.col("fields")[f], F.col("payload"), f).alias(f) for f in ITEM_FIELDS]
+    # As a generator's output, the fields are parsed once, whatever is filtered by them later.
+    return parsed.select(
+        *keep, F.col("item_no").cast("int").alias("item_no"), is_object(F.col("item")).alias("is_object"), F.inline(F.array(F.struct(*sent)))
     )
 
 
@@ -118,7 +107,7 @@ def ingest_stats(polls: DataFrame) -> DataFrame:
 
     Counted per row with array functions, so no shuffle is needed.
     """
-    items = payload_items("payload")
+    items = json_array_items("payload")
     fetched = F.coalesce(F.size(items), F.lit(0))
     published = F.coalesce(F.size(F.filter(items, is_publishable)), F.lit(0))
     return polls.select(
@@ -132,21 +121,17 @@ def ingest_stats(polls: DataFrame) -> DataFrame:
 def response_reason(payload: Column | str = "payload") -> Column:
     """Why a whole response is rejected, or null when it is a JSON array."""
     col = F.col(payload) if isinstance(payload, str) else payload
-    is_array = F.json_array_length(col).isNotNull()
-    valid_json = F.json_object_keys(col).isNotNull() | F.schema_of_variant(F.try_parse_json(col)).isNotNull()
     return (
         F.when(col.isNull(), F.lit(NO_PAYLOAD))
-        .when(is_array, F.lit(None).cast("string"))
-        .when(valid_json, F.lit(NOT_ARRAY))
-        .otherwise(F.lit(BAD_JSON))
+        .when(~is_json(col), F.lit(BAD_JSON))
+        .when(~col.rlike(r"^\s*\["), F.lit(NOT_ARRAY))
     )
 
 
-def item_reason(item: Column) -> Column:
-    """Why one element is rejected, or null when it can be published."""
-    fields = F.from_json(item, ITEM_SCHEMA)
+def item_reason(item: Column, fields: Column) -> Column:
+    """Why one element with these fields is rejected, or null when it can be published."""
     return (
-        F.when(~is_json_object(item), F.lit(NOT_OBJECT))
+        F.when(~is_object(item), F.lit(NOT_OBJECT))
         .when(strip_text(fields["headline"]) == "", F.lit(MISSING_HEADLINE))
         .when(strip_text(fields["url"]) == "", F.lit(MISSING_URL))
     )
@@ -154,14 +139,13 @@ def item_reason(item: Column) -> Column:
 
 def feed_rejects(polls: DataFrame) -> DataFrame:
     """Every rejected response (``item_no`` null) or element, with its reason."""
-    reason = response_reason("payload")
     bad_polls = polls.select(
-        "poll_id", F.lit(None).cast("int").alias("item_no"), reason.alias("reason")
+        "poll_id", F.lit(None).cast("int").alias("item_no"), response_reason("payload").alias("reason")
     ).where(F.col("reason").isNotNull())
-    items = polls.where(reason.isNull()).select(
-        "poll_id", F.posexplode(payload_items("payload")).alias("item_no", "item")
-    )
-    bad_items = items.select(
-        "poll_id", F.col("item_no").cast("int").alias("item_no"), item_reason(F.col("item")).alias("reason")
+    # Only arrays have items.
+    items = polls.select("poll_id", F.posexplode(json_array_items("payload")).alias("item_no", "item"))
+    parsed = items.select("*", item_fields(F.col("item")).alias("fields"))
+    bad_items = parsed.select(
+        "poll_id", F.col("item_no").cast("int").alias("item_no"), item_reason(F.col("item"), F.col("fields")).alias("reason")
     ).where(F.col("reason").isNotNull())
     return bad_polls.unionByName(bad_items)

@@ -100,13 +100,14 @@ def start_article_quarantine(
     available_now: bool = False,
 ) -> StreamingQuery:
     """Split the article log per micro-batch: valid records on to extraction, rejects with a reason to a dead-letter folder."""
-    from tidemark.functions.codec import utf8_text
+    from tidemark.functions.codec import ARTICLE_SCHEMA, decode_json_fields, utf8_text
     from tidemark.operators.articles import quarantine, rejection_reason
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         marked = quarantine(batch)
-        valid = batch.where(rejection_reason(utf8_text("value")).isNull())
+        text = utf8_text("value")
+        valid = batch.where(rejection_reason(text, decode_json_fields(text, ARTICLE_SCHEMA)).isNull())
         # One folder per batch, overwritten if the batch is retried, so each batch lands exactly once.
         part = f"batch_id={batch_id}"
         valid.write.mode("overwrite").parquet(f"{valid_out.rstrip('/')}/{part}")
