@@ -68,7 +68,7 @@ def start_count_indexing(
     return history.start(history_path), side.start()
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """The table at ``path``, or null if nothing is there yet. The schema keeps day folders text."""
     from pyspark.errors import AnalysisException
 
@@ -96,7 +96,7 @@ def merge_into_history(spark: SparkSession, batch: DataFrame, path: str) -> None
         F.coalesce(F.substring("window_start", 1, 10), F.lit("unknown")).alias("part_day"),
     )
     combined = incoming
-    current = _read_or_none(spark, path, incoming.schema)
+    current = read_or_none(spark, path, incoming.schema)
     if current is not None:
         # The days of a batch are few; as literals they prune the partitions that are read.
         days = [r.part_day for r in incoming.select("part_day").distinct().collect()]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 LOG_SCHEMA = T.StructType(
     [
@@ -75,6 +75,18 @@ def kafka_sink_options(bootstrap_servers: str) -> dict[str, str]:
     return {"kafka.bootstrap.servers": bootstrap_servers}
 
 
+def message_writer(
+    messages: DataFrame, out: str, checkpoint: str, available_now: bool = False, kafka_servers: str | None = None
+) -> DataStreamWriter:
+    """A writer of a stream of ``topic, value`` messages: to Kafka topics if servers are given, else to Parquet files in ``out``."""
+    if kafka_servers:
+        writer = messages.writeStream.format("kafka").options(**kafka_sink_options(kafka_servers))
+    else:
+        writer = messages.writeStream.format("parquet").option("path", out)
+    writer = writer.outputMode("append").option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True) if available_now else writer
+
+
 def start_log_copy(
     spark: SparkSession,
     source: str,

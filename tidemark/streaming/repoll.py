@@ -17,18 +17,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tidemark.operators.articles import POSITION
 from tidemark.workers import ship_package
 
 _STATE = T.StructType([T.StructField("last_kept_us", T.LongType())])
 
 
-def _keep_spaced(gap_us: int, idle_ms: int, out_cols: list[str]):
+def _keep_spaced(gap_us: int, idle_ms: int | None, out_cols: list[str]):
     def run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
         pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["t", "event_id"], kind="mergesort")
+        # At one time, articles without an event id come first.
+        pdf = pdf.sort_values(["t", "event_id", *[c for c in POSITION if c in pdf]], kind="mergesort", na_position="first")
         last = int(state.get[0]) if state.exists else None
         kept = []
         for idx, t in zip(pdf.index, pdf["t"].to_numpy()):
@@ -36,22 +38,24 @@ def _keep_spaced(gap_us: int, idle_ms: int, out_cols: list[str]):
                 kept.append(idx)
                 last = int(t)
         state.update((last,))
-        state.setTimeoutDuration(idle_ms)
+        if idle_ms is not None:
+            state.setTimeoutDuration(idle_ms)
         yield pdf.loc[kept, out_cols]
 
     return run
 
 
 def repoll_stream(
-    timed: DataFrame, gap_seconds: int = 120, idle_seconds: int = 86_400
+    timed: DataFrame, gap_seconds: int = 120, idle_seconds: int | None = 86_400
 ) -> DataFrame:
     """A stream of timed articles with re-polls closer than ``gap_seconds`` per URL removed.
 
-    A query that should end by itself (``availableNow``) needs
+    With ``idle_seconds=None``, stories are remembered for good. Otherwise, a query that should end by itself (``availableNow``) needs
     ``spark.sql.streaming.noDataMicroBatches.enabled=false``: Spark otherwise
     goes on with empty micro-batches, to look for idle stories.
     """
     gap_us = int(gap_seconds) * 1_000_000
+    idle_ms = None if idle_seconds is None else max(gap_us // 1000, idle_seconds * 1000)
     ship_package(timed.sparkSession)
     cols = timed.columns
     with_t = timed.withColumn("t", F.unix_micros("fetched_at_ts"))
@@ -60,11 +64,11 @@ def repoll_stream(
         with_t.where(F.col("url").isNotNull())
         .groupBy("url")
         .applyInPandasWithState(
-            _keep_spaced(gap_us, max(gap_us // 1000, idle_seconds * 1000), cols),
+            _keep_spaced(gap_us, idle_ms, cols),
             schema,
             _STATE,
             "append",
-            GroupStateTimeout.ProcessingTimeTimeout,
+            GroupStateTimeout.NoTimeout if idle_ms is None else GroupStateTimeout.ProcessingTimeTimeout,
         )
     )
     return kept.unionByName(timed.where(F.col("url").isNull()))
