@@ -9,6 +9,7 @@ it does not, the package is zipped once per application and shipped with
 from __future__ import annotations
 
 import ctypes
+import gc
 import os
 import tempfile
 import zipfile
@@ -62,3 +63,14 @@ def _release_memory() -> None:
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
         trim(0)
+
+
+def drop_old_shuffles(spark: SparkSession) -> None:
+    """Free the disk that the shuffles of finished steps take.
+
+    Spark deletes shuffle files when the driver's garbage collection finds their
+    plan unused, which may be long after. Call it between the large steps of a
+    job, once the results of a step are checkpointed or written.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
