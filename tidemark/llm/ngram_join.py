@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import connected_components
 from tidemark.llm.textarrays import distinct, mix, text_runs
 from tidemark.streaming.locations import fresh_location
-from tidemark.workers import returning_memory, ship_package
+from tidemark.workers import drop_old_shuffles, returning_memory, ship_package
 
 # Size bands: each is this much wider than the one before.
 BAND_RATIO = 1.35
@@ -348,6 +348,7 @@ def ngram_components(
     sketches = spark.read.parquet(place)
 
     crowds = _linked_by_key(sketches.select(F.explode("keys").alias("key"), "set_a"))
+    drop_old_shuffles(spark)
     sets = (
         sketches.where("n_ngrams > 0")
         .groupBy("set_a", "set_b", "n_ngrams")
@@ -361,6 +362,7 @@ def ngram_components(
         returning_memory(_set_maker(ngram)), "id long, set_a long, crowd long, ngrams array<long>"
     ).write.parquet(place)
     candidates = spark.read.parquet(place)
+    drop_old_shuffles(spark)
 
     tally = candidates.select("ngrams").mapInArrow(returning_memory(_tally), "bucket long, n long").groupBy("bucket").agg(F.sum("n"))
     bucket, n = (column.to_numpy() for column in tally.toArrow().columns)
