@@ -12,6 +12,7 @@ import ctypes
 import gc
 import os
 import tempfile
+import time
 import zipfile
 from collections.abc import Callable, Iterator
 
@@ -73,4 +74,6 @@ def drop_old_shuffles(spark: SparkSession) -> None:
     job, once the results of a step are checkpointed or written.
     """
     gc.collect()
+    # Python tells the JVM in the background which plans it has let go of.
+    time.sleep(1.5)
     spark.sparkContext._jvm.System.gc()
