@@ -292,6 +292,7 @@ def _similar_links(sets: DataFrame, crowds: DataFrame, similarity: Fraction) ->
         .applyInArrow(compare, "a long, b long")
         .checkpoint()
     )
+    drop_old_shuffles(sets.sparkSession)
 
     found = connected_components(near).withColumnRenamed("node", "id")
     large = dealt.where("blocks > 1").join(found, "id", "left").withColumn("group", F.coalesce("component", "id"))
@@ -370,9 +371,10 @@ def ngram_components(
     counts[bucket] = n
     rare = candidates.select("id", "crowd", "ngrams").mapInArrow(returning_memory(_rarest(counts, share)), "key long, id long")
     crowds = _linked_by_key(rare).select(F.col("node").alias("id"), F.col("component").alias("crowd"))
+    drop_old_shuffles(spark)
 
-    links = _similar_links(candidates.select("id", "ngrams"), crowds, share)
-    groups = connected_components(links)
+    groups = connected_components(_similar_links(candidates.select("id", "ngrams"), crowds, share))
+    drop_old_shuffles(spark)
     named = sets.join(groups, sets.first_id == groups.node, "left").select(
         "set_a", "set_b", "n_ngrams", F.coalesce("component", "first_id").alias("group")
     )
