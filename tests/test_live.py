@@ -8,12 +8,13 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.operators.articles import timed_articles
 from tidemark.operators.extract import explode_mentions
 from tidemark.operators.history import decode_counts, index_counts
 from tidemark.operators.repoll import repoll_dedup
 from tidemark.plans import entities, live
 from tidemark.sources import tables
-from tidemark.streaming import leaderboard, stories
+from tidemark.streaming import alerts, leaderboard, stories
 from tidemark.streaming.logs import file_log_stream
 
 RECORD = "window_start string, window_end string, entity string, entity_type string, count int, trigger_at string"
@@ -86,3 +87,37 @@ def test_story_counts(spark, small, pieces):
         rows = spark.read.parquet(f"{base}/out").select(F.from_json("value", RECORD).alias("r")).select("r.*")
     got = rows.select(F.unix_timestamp("window_start").alias("s"), "entity", "entity_type", "count").collect()
     assert len(got) == len(want) and {(r.s, r.entity, r.entity_type): r["count"] for r in got} == dict(want)
+
+
+def first_articles(spark, folder):
+    """The first article in the log for each story and known name."""
+    names = {(r.part_no, r.log_offset): {e.entity for e in r.entities} for r in entities.lexicon_entity_extraction(spark, folder).collect()}
+    first = {}
+    timed = timed_articles(tables.article_log(spark, folder), keep=("part_no", "log_offset", "log_ts")).collect()
+    for r in sorted(timed, key=lambda r: (r.log_ts, r.part_no, r.log_offset)):
+        for entity in names[r.part_no, r.log_offset] if r.url is not None else ():
+            first.setdefault((r.url, entity), (r.event_id, r.headline, r.fetched_at_ts))
+    return {(*k, *v) for k, v in first.items()}
+
+
+def test_story_alerts(spark, small):
+    want = first_articles(spark, small)
+    got = [tuple(r) for r in live.story_alerts(spark, small).collect()]
+    assert want and len(got) == len(want) and set(got) == want
+
+
+def test_story_alerts_with_restarts(spark, small):
+    base = tempfile.mkdtemp(prefix="alerts-")
+    log = tables.article_log(spark, small)
+    cut = log.selectExpr("percentile(unix_micros(log_ts), 0.5) AS cut").first().cut
+    early = F.unix_micros("log_ts") <= cut
+    # The early records are delivered again with the late ones.
+    for part in (log.where(early), log):
+        part.coalesce(1).write.mode("append").parquet(f"{base}/log")
+        alerts.start_story_alerts(
+            file_log_stream(spark, f"{base}/log"), tables.entity_lexicon(spark, small), f"{base}/out", f"{base}/checkpoint",
+            available_now=True,
+        ).awaitTermination()
+    got = [tuple(r) for r in spark.read.parquet(f"{base}/out").collect()]
+    want = first_articles(spark, small)
+    assert len(got) == len(want) and set(got) == want

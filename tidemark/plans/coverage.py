@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import normalize_entity
 from tidemark.operators import coverage as ops
-from tidemark.operators import extract, history
+from tidemark.operators import cooccurrence, extract, fullnames, history
 from tidemark.operators.articles import timed_articles
 from tidemark.plans import entities
 from tidemark.sources import tables
@@ -54,6 +54,23 @@ def entity_rank(spark: SparkSession, root: str) -> DataFrame:
     return ops.entity_rank(windows.select(F.col("window_start").alias("window"), "entity"))
 
 
+def entity_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of names that are mentioned in the same windows, with how many windows and how often."""
+    counts = entities.windowed_counts(spark, root).groupBy(F.col("window_start").alias("window"), "entity")
+    return cooccurrence.cooccurring_names(counts.agg(F.sum("count").alias("count")))
+
+
+def cooccurrence_components(spark: SparkSession, root: str, least: int = 5) -> DataFrame:
+    """Clusters of names that share at least ``least`` windows with another name of the cluster."""
+    windows = entities.sliding_windows(spark, root)
+    return cooccurrence.cooccurrence_clusters(windows.select(F.col("window_start").alias("window"), "entity"), least)
+
+
+def full_name_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Articles per company, person or place, its short names counted with the full one."""
+    return fullnames.full_name_totals(entities.timed(spark, root), tables.recognized_spans(spark, root))
+
+
 def consumer_lag_monitor(spark: SparkSession, root: str) -> DataFrame:
     """How many records the count stream was behind the article log at each commit of its position."""
     return ops.consumer_lag(tables.article_log(spark, root), tables.read_table(spark, root, "stream_commits"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.sources import tables
-from tidemark.streaming import leaderboard, stories
+from tidemark.streaming import alerts, leaderboard, stories
 from tidemark.streaming.locations import fresh_location
 from tidemark.streaming.logs import file_log_stream
 
@@ -32,3 +32,15 @@ def live_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     query = leaderboard.start_leaderboard(file_log_stream(spark, path, file_glob=glob), out, out + "/checkpoint", available_now=True)
     query.awaitTermination()
     return leaderboard.latest_ranking(spark, out)
+
+
+def story_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """One alert per story and known name: the first article in the log that mentions it."""
+    out = fresh_location(spark, "story-alerts")
+    path, glob = tables.stream_path(spark, root, tables.ARTICLE_LOG)
+    log = file_log_stream(spark, path, file_glob=glob)
+    alerts.start_story_alerts(
+        log, tables.entity_lexicon(spark, root), out + "/alerts", out + "/checkpoint", available_now=True
+    ).awaitTermination()
+    schema = "url string, entity string, event_id string, headline string, fetched_at_ts timestamp"
+    return spark.read.schema(schema).parquet(out + "/alerts")
