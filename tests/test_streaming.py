@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tidemark.plans import history, streams
 from tidemark.streaming import counts as count_stream
 from tidemark.streaming import history as history_stream
 from tidemark.streaming import ingest as ingest_stream
+from tidemark.streaming.lateness import watch_late_drops
 from tidemark.streaming.logs import LOG_SCHEMA
 
 DAY = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -92,6 +94,23 @@ def test_scripted_stream_emits_final_windows_once(spark):
     assert dropped == 2
 
 
+def test_late_drops_of_all_batches_are_recorded(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    source, out, ckpt = (os.path.join(base, p) for p in ("source", "out", "ckpt"))
+    steps, spans = _script(spark, base)
+    listener = watch_late_drops(spark)
+    for i, rows in enumerate(steps):
+        spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(os.path.join(source, f"step={i}"))
+        q = count_stream.start_entity_counts(spark, source, spans, out, ckpt, available_now=True)
+        q.awaitTermination(300)
+    # Events reach a listener a little later.
+    deadline = time.time() + 20
+    while time.time() < deadline and sum(listener.drops.get(str(q.id), {}).values()) < 2:
+        time.sleep(0.2)
+    spark.streams.removeListener(listener)
+    assert sum(listener.drops[str(q.id)].values()) == 2
+
+
 def test_batch_replay_matches_the_stream(spark):
     base = tempfile.mkdtemp(prefix="stream-")
     steps, spans = _script(spark, base)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark import settings
 from tidemark.functions.times import utc_hour
 from tidemark.operators import articles as ops
+from tidemark.operators import search
 from tidemark.operators.repoll import repoll_dedup as keep_repoll_spaced
 from tidemark.sources import tables
 
@@ -99,3 +100,9 @@ def publish_delay_profile(spark: SparkSession, root: str, late_after_seconds: in
         # Whole seconds, truncated toward zero.
         (F.max(delay_us) / F.lit(1_000_000)).cast("long").alias("max_delay_s"),
     )
+
+
+def story_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most relevant stories for every name of the known-name list."""
+    timed = ops.timed_articles(tables.article_log(spark, root), keep=(*ops.POSITION, "log_ts"))
+    return search.search(search.latest_stories(timed), tables.entity_lexicon(spark, root))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.sources import tables
-from tidemark.streaming import alerts, leaderboard, stories
+from tidemark.streaming import alerts, archive, leaderboard, stories
 from tidemark.streaming.locations import fresh_location
 from tidemark.streaming.logs import file_log_stream
 
@@ -44,3 +44,12 @@ def story_alerts(spark: SparkSession, root: str) -> DataFrame:
     ).awaitTermination()
     schema = "url string, entity string, event_id string, headline string, fetched_at_ts timestamp"
     return spark.read.schema(schema).parquet(out + "/alerts")
+
+
+def story_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each story's headline and body, and how long it stood."""
+    out = fresh_location(spark, "story-archive")
+    path, glob = tables.stream_path(spark, root, tables.ARTICLE_LOG)
+    log = file_log_stream(spark, path, file_glob=glob)
+    archive.start_story_archive(log, out + "/archive", out + "/checkpoint", available_now=True).awaitTermination()
+    return archive.read_versions(spark, out + "/archive")
