@@ -13,6 +13,12 @@ def test_article_view_leaderboard_small(spark, small):
     assert_same(star.article_view_leaderboard(spark, small), duck(small), star_sql.ARTICLE_VIEW_LEADERBOARD_SQL)
 
 
+def test_article_texts_are_searched_once_however_many_events_have_them(spark, small):
+    keys = star.article_keys(spark, small)
+    texts = star.article_texts(spark, small, keys.union(keys))
+    assert 0 < texts.count() == texts.select("k").distinct().count() < keys.count()
+
+
 def test_daily_index_sink_reads_back_every_document(spark, medium):
     assert_same(sinks.daily_index_sink(spark, medium), duck(medium), sinks.DAILY_INDEX_SINK_SQL)
 
