@@ -24,11 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.samples import bounded_sample
+from tidemark.streaming.locations import fresh_location, remove_written
 from tidemark.workers import returning_memory, ship_package
 
-SAMPLE_TEXTS = 20_000
-
 # Letters of a word's stem.
 STEM = 5
 
@@ -175,13 +173,11 @@ def _calibrate(evidence: np.ndarray, toxic: np.ndarray, rows: np.ndarray) -> tup
 
 def train(
     docs: DataFrame,
-    id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
-    sample_texts: int = SAMPLE_TEXTS,
     least_share: float = 0.015,
 ) -> ToxicityModel:
-    """Fit to at most ``sample_texts`` labelled rows (label 1 is toxic, 0 is not; others are left out).
+    """Fit to all labelled rows (label 1 is toxic, 0 is not; others are left out).
 
     A word or stem counts if it is in four toxic texts and in ``least_share`` of them,
     and at least five times as common there as in the other texts. Words are
@@ -190,9 +186,10 @@ def train(
     """
     ship_package(docs.sparkSession)
     labelled = docs.where(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1))
-    sample = bounded_sample(labelled.select(id_col, text_col, label_col), id_col, sample_texts)
-    sample = sample.select(text_col, F.col(label_col).cast("int").alias("y")).distinct().checkpoint()
-    sizes = {r["y"]: r["count"] for r in sample.groupBy("y").count().collect()}
+    place = fresh_location(docs.sparkSession, "labelled-texts")
+    labelled.select(text_col, F.col(label_col).cast("int").alias("y")).distinct().write.parquet(place)
+    texts = docs.sparkSession.read.parquet(place)
+    sizes = {r["y"]: r["count"] for r in texts.groupBy("y").count().collect()}
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
 
     def split(frames):
@@ -204,7 +201,7 @@ def train(
             yield pd.DataFrame(rows, columns=["word", "y"])
 
     counts = (
-        sample.mapInPandas(split, "word string, y int")
+        texts.mapInPandas(split, "word string, y int")
         .groupBy("word")
         .agg(F.sum("y").alias("bad"), F.sum(1 - F.col("y")).alias("good"))
         .checkpoint()
@@ -238,7 +235,8 @@ def train(
         for frame in frames:
             yield pd.DataFrame({"evidence": np.round(model.evidence(frame[text_col].tolist()), 1), "y": frame["y"]})
 
-    seen = sample.mapInPandas(weigh, "evidence double, y int").groupBy("evidence", "y").count().toPandas()
+    seen = texts.mapInPandas(weigh, "evidence double, y int").groupBy("evidence", "y").count().toPandas()
+    remove_written(docs.sparkSession, place)
     if len(seen):
         seen = seen.sort_values(["evidence", "y"])
         model.prior, model.scale = _calibrate(*(seen[c].to_numpy(float) for c in ("evidence", "y", "count")))
