@@ -7,9 +7,9 @@ differing words is a lower bound of the sets' symmetric difference. Two
 documents that are similar enough differ in at most D n-grams, where D follows
 from their size, and with more than D segments some words are equal. So
 documents of one size band are joined on (segment, word). A very common line
-makes many unlike short documents agree in a word, so the groups this finds are
-split again: similar sets share one of their rarest n-grams. What is left is
-compared exactly, on the n-grams themselves.
+makes many unlike short documents agree in a word, and in a large corpus chance
+does, so only sets that also share one of their rarest n-grams are compared,
+exactly, on the n-grams themselves.
 
 Empty words are left out of the join where a document has more than D others:
 one of these must then be equal too. The few documents with D or fewer join on
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.textarrays import distinct, mix, text_runs
 from tidemark.operators.components import connected_components
-from tidemark.streaming.locations import fresh_location
+from tidemark.streaming.locations import fresh_location, remove_written
 from tidemark.workers import drop_old_shuffles, returning_memory, ship_package
 
 # Size bands: each is this much wider than the one before.
@@ -43,6 +43,15 @@ BLOCK_NGRAMS = 1_000_000
 # About so many documents of a large group are compared with every other one first.
 SHOWN_TO_ALL = 16
 
+# Join keys that a task hands over at once.
+BATCH_KEYS = 500_000
+
+# Sets that share a rare n-gram are compared pair by pair up to this many, in blocks above.
+PAIRED_SETS = 50
+# Words of the parity bitmap that sorts out most unlike pairs, for sets of under 1000 n-grams;
+# four times as many for each four times larger sets.
+BITMAP_WORDS = 16
+
 # N-grams of candidates are counted in this many buckets, whatever their number
 # (12 MB at most). The counts only decide which n-grams are looked at first: a
 # shared bucket makes candidate groups larger and loses nothing.
@@ -108,30 +117,47 @@ def _digest(grams: np.ndarray) -> tuple[int, int]:
     return int(np.bitwise_xor.reduce(grams)), int(np.sum(mix(grams ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64))
 
 
+def _digester(ngram: int):
+    """Size and digests of each text's n-gram set."""
+
+    def digest(batches):
+        for batch in batches:
+            found = [(len(grams), *_digest(grams)) for grams in ngram_sets(batch.column(1), ngram)]
+            sizes, first, second = (np.array(column, np.uint64).view(np.int64) for column in zip(*found)) if found else [[]] * 3
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *(pa.array(column, pa.int64()) for column in (sizes, first, second))],
+                names=["id", "n_ngrams", "set_a", "set_b"],
+            )
+
+    return digest
+
+
 def _sketcher(ngram: int, similarity: Fraction):
+    """One row for each join key of each text's n-gram set."""
+
+    def rows(keys: list[np.ndarray], sets: list[int]) -> pa.RecordBatch:
+        owners = np.repeat(np.array(sets, np.uint64), [len(k) for k in keys])
+        flat = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+        return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (flat, owners)], names=["key", "set_a"])
+
     def sketch(batches):
         seen: set[int] = set()  # sets this task has already sent keys for
         for batch in batches:
-            sizes, first, second, keys = [], [], [], []
-            for grams in ngram_sets(batch.column(1), ngram):
-                a, b = _digest(grams)
-                sizes.append(len(grams))
-                first.append(a)
-                second.append(b)
-                keys.append(grams[:0] if not len(grams) or a in seen else _sketch_keys(grams, similarity))
+            keys, sets, held = [], [], 0
+            for grams in ngram_sets(batch.column(0), ngram):
+                own = _digest(grams)[0]
+                if not len(grams) or own in seen:
+                    continue
                 if len(seen) > 500_000:
                     seen.clear()
-                seen.add(a)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(np.array(first, np.uint64).view(np.int64)),
-                    pa.array(np.array(second, np.uint64).view(np.int64)),
-                    _lists(keys),
-                ],
-                names=["id", "n_ngrams", "set_a", "set_b", "keys"],
-            )
+                seen.add(own)
+                keys.append(_sketch_keys(grams, similarity))
+                sets.append(own)
+                held += len(keys[-1])
+                if held > BATCH_KEYS:
+                    yield rows(keys, sets)
+                    keys, sets, held = [], [], 0
+            yield rows(keys, sets)
 
     return sketch
 
@@ -251,18 +277,87 @@ def _linked_by_key(keys: DataFrame) -> DataFrame:
     return connected_components(stars)
 
 
+def _bitmap(grams: np.ndarray) -> np.ndarray:
+    """A bit for each residue class of n-grams, set if the class has an odd number of them."""
+    bits = 64 * BITMAP_WORDS
+    while len(grams) * BITMAP_WORDS * 64 >= 1000 * bits:
+        bits *= 4
+    odd = np.bincount((mix(grams) % np.uint64(bits)).astype(np.int64), minlength=bits) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
 def _set_maker(ngram: int):
     def make(batches):
         for batch in batches:
             sets = list(ngram_sets(batch.column("text"), ngram))
             first = np.array([_digest(s)[0] for s in sets], np.uint64).view(np.int64)
             table = batch.drop_columns(["text"]).append_column("ngrams", _lists(sets))
+            table = table.append_column("bitmap", _lists([_bitmap(s) for s in sets]))
             # An id may occur with several texts: keep the one that was meant.
             yield table.filter(pa.array(first == batch.column("set_a").to_numpy()))
 
     return make
 
 
+def _similar_of(pairs: DataFrame, sets: DataFrame, similarity: Fraction, one_each: bool = False) -> DataFrame:
+    """Those of the pairs ``a, b`` whose sets (``id, ngrams, bitmap``) are similar.
+
+    An n-gram that only one of two sets has changes one bit of the bitmap at
+    most. Only pairs of similar size whose bitmaps differ in few enough bits, or
+    have different lengths, bring their n-grams together. With ``one_each``
+    only the first such pair of each ``b`` is compared.
+    """
+    p, q = similarity.numerator, similarity.denominator
+
+    def sides(*columns: str) -> list[DataFrame]:
+        return [sets.select(F.col("id").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in columns], F.size("ngrams").alias(f"n_{x}")) for x in "ab"]
+
+    a, b = sides("bitmap")
+    bits = F.zip_with("bitmap_a", "bitmap_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    differing = F.when(F.size("bitmap_a") == F.size("bitmap_b"), differing).otherwise(0)
+    sized = F.least("n_a", "n_b").cast("long") * q >= F.greatest("n_a", "n_b").cast("long") * p
+    total = F.col("n_a").cast("long") + F.col("n_b")
+    likely = pairs.join(a, "a").join(b, "b").where(sized & (differing * (p + q) <= total * (q - p)))
+    likely = likely.groupBy("b").agg(F.min("a").alias("a")) if one_each else likely.select("a", "b").distinct()
+    a, b = sides("ngrams")
+    common = F.size(F.array_intersect("ngrams_a", "ngrams_b"))
+    likely = likely.checkpoint()
+    drop_old_shuffles(sets.sparkSession)
+    found = likely.join(a, "a").join(b, "b").where(common * (p + q) >= total * p)
+    found = found.select("a", "b").checkpoint()
+    drop_old_shuffles(sets.sparkSession)
+    return found
+
+
+def _links_by_key(rare: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Links ``a, b`` that connect all similar sets that share a key (``key, id``).
+
+    Each set is first compared with the first one of each of its keys. This
+    connects most near copies, and what is connected needs no further look.
+    Then the other pairs that share a key are compared: one by one for most
+    keys, in blocks for sets that are linked by keys that many have.
+    """
+    stars = rare.repartition("key").sortWithinPartitions("key", "id").mapInArrow(returning_memory(_stars), "a long, b long")
+    near = _similar_of(stars.distinct(), sets, similarity, one_each=True)
+    found = connected_components(near).withColumnRenamed("node", "id")
+    grouped = rare.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("group"))
+    mixed = grouped.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+    apart = grouped.join(mixed.where("low <> high").select("key", "n"), "key").checkpoint()
+
+    few = apart.where(F.col("n") <= PAIRED_SETS)
+    a = few.select("key", F.col("id").alias("a"), F.col("group").alias("group_a"))
+    b = few.select("key", F.col("id").alias("b"), F.col("group").alias("group_b"))
+    pairs = a.join(b, "key").where("a < b AND group_a <> group_b").select("a", "b").distinct()
+    links = near.union(_similar_of(pairs, sets, similarity))
+
+    many = apart.where(F.col("n") > PAIRED_SETS)
+    if many.isEmpty():
+        return links
+    crowds = _linked_by_key(many.select("key", "id")).select(F.col("node").alias("id"), F.col("component").alias("crowd"))
+    return links.union(_similar_links(sets.select("id", "ngrams"), crowds, similarity))
+
+
 def _blocks(documents, ngrams):
     """Number of blocks for so many documents with so many n-grams in all."""
     return F.greatest(F.ceil(documents / BLOCK_DOCUMENTS), F.ceil(ngrams / BLOCK_NGRAMS)).cast("int")
@@ -342,16 +437,19 @@ def ngram_components(
     ship_package(spark)
     share = Fraction(str(similarity))
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    place = fresh_location(spark, "ngram-sketches")
+    place = fresh_location(spark, "ngram-digests")
     source.mapInArrow(
-        returning_memory(_sketcher(ngram, share)), "id long, n_ngrams long, set_a long, set_b long, keys array<long>"
+        returning_memory(_digester(ngram)), "id long, n_ngrams long, set_a long, set_b long"
     ).write.parquet(place)
-    sketches = spark.read.parquet(place)
+    digests = spark.read.parquet(place)
 
-    crowds = _linked_by_key(sketches.select(F.explode("keys").alias("key"), "set_a"))
+    # The join keys take as much room as the texts, so they are made on their way into the join and not stored.
+    crowds = _linked_by_key(
+        source.select("text").mapInArrow(returning_memory(_sketcher(ngram, share)), "key long, set_a long")
+    )
     drop_old_shuffles(spark)
     sets = (
-        sketches.where("n_ngrams > 0")
+        digests.where("n_ngrams > 0")
         .groupBy("set_a", "set_b", "n_ngrams")
         .agg(F.min("id").alias("first_id"))
     )
@@ -360,24 +458,23 @@ def ngram_components(
     )
     place = fresh_location(spark, "ngram-candidates")
     source.join(members, "id").select("id", "set_a", "crowd", "text").mapInArrow(
-        returning_memory(_set_maker(ngram)), "id long, set_a long, crowd long, ngrams array<long>"
+        returning_memory(_set_maker(ngram)), "id long, set_a long, crowd long, ngrams array<long>, bitmap array<long>"
     ).write.parquet(place)
     candidates = spark.read.parquet(place)
     drop_old_shuffles(spark)
 
     tally = candidates.select("ngrams").mapInArrow(returning_memory(_tally), "bucket long, n long").groupBy("bucket").agg(F.sum("n"))
     bucket, n = (column.to_numpy() for column in tally.toArrow().columns)
+    del tally  # it holds on to its shuffle
     counts = np.zeros(COUNT_BUCKETS, dtype=np.int64)
     counts[bucket] = n
     rare = candidates.select("id", "crowd", "ngrams").mapInArrow(returning_memory(_rarest(counts, share)), "key long, id long")
-    crowds = _linked_by_key(rare).select(F.col("node").alias("id"), F.col("component").alias("crowd"))
-    drop_old_shuffles(spark)
-
-    groups = connected_components(_similar_links(candidates.select("id", "ngrams"), crowds, share))
+    groups = connected_components(_links_by_key(rare.checkpoint(), candidates.select("id", "ngrams", "bitmap"), share))
+    remove_written(spark, place)
     drop_old_shuffles(spark)
     named = sets.join(groups, sets.first_id == groups.node, "left").select(
         "set_a", "set_b", "n_ngrams", F.coalesce("component", "first_id").alias("group")
     )
-    return sketches.select("id", "n_ngrams", "set_a", "set_b").join(
+    return digests.join(
         named, ["set_a", "set_b", "n_ngrams"], "left"
     ).select(F.col("id").alias(id_col), "n_ngrams", F.coalesce("group", "id").alias("component_id"))
