@@ -132,12 +132,50 @@ def _digester(ngram: int):
     return digest
 
 
+def _spanning(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Positions of enough links to connect what all connect: one for each node but a group's first."""
+    root = list(range(nodes))
+
+    def top(i: int) -> int:
+        while root[i] != i:
+            root[i] = root[root[i]]
+            i = root[i]
+        return i
+
+    new = []
+    for k, (i, j) in enumerate(zip(left.tolist(), right.tolist())):
+        x, y = top(i), top(j)
+        if x != y:
+            root[y] = x
+            new.append(k)
+    return np.array(new, np.int64)
+
+
+def _connecting(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Leave out keys that connect nothing new.
+
+    Every key stays with its first owner. A later owner keeps one only if it is
+    not yet connected with the first, so near copies add a row or two each and
+    not all their keys.
+    """
+    order = np.argsort(keys, kind="stable")
+    keys, owners = keys[order], owners[order]
+    first = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    heads = owners[first][np.cumsum(first) - 1]
+    later = np.flatnonzero(heads != owners)
+    ids, at = np.unique(np.concatenate((heads[later], owners[later])), return_inverse=True)
+    links, place = np.unique(at[: len(later)] * len(ids) + at[len(later) :], return_index=True)
+    new = _spanning(len(ids), *np.divmod(links, max(1, len(ids))))
+    kept = np.concatenate((np.flatnonzero(first), later[place[new]]))
+    return keys[kept], owners[kept]
+
+
 def _sketcher(ngram: int, similarity: Fraction):
-    """One row for each join key of each text's n-gram set."""
+    """Join keys of each text's n-gram set, as many as connect all sets that share one."""
 
     def rows(keys: list[np.ndarray], sets: list[int]) -> pa.RecordBatch:
         owners = np.repeat(np.array(sets, np.uint64), [len(k) for k in keys])
-        flat = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+        flat, owners = _connecting(np.concatenate(keys) if keys else np.zeros(0, np.uint64), owners)
         return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (flat, owners)], names=["key", "set_a"])
 
     def sketch(batches):
@@ -203,34 +241,15 @@ def similar_pairs(sets: list[np.ndarray], similarity: Fraction) -> tuple[np.ndar
     return np.nonzero(found)
 
 
-def _spanning(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[list[int], list[int]]:
-    """Enough of the links to connect what they all connect: one for each id but a group's first."""
-    root = list(range(len(ids)))
-
-    def top(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
-    a, b = [], []
-    for i, j in zip(left.tolist(), right.tolist()):
-        x, y = top(i), top(j)
-        if x != y:
-            root[y] = x
-            a.append(int(ids[i]))
-            b.append(int(ids[j]))
-    return a, b
-
-
 def _comparer(similarity: Fraction):
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
         grams = table.column("ngrams").combine_chunks()
         flat, offsets = grams.values.to_numpy(), grams.offsets.to_numpy()
         sets = [flat[offsets[i] : offsets[i + 1]] for i in range(len(ids))]
-        a, b = _spanning(ids, *similar_pairs(sets, similarity)) if len(ids) > 1 else ([], [])
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        left, right = similar_pairs(sets, similarity) if len(ids) > 1 else (np.zeros(0, np.int64),) * 2
+        new = _spanning(len(ids), left, right)
+        return pa.table({"a": pa.array(ids[left[new]], pa.int64()), "b": pa.array(ids[right[new]], pa.int64())})
 
     return compare
 
