@@ -47,7 +47,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
     held_out = text_crc("doc_id") % 5 == 0
-    model = toxicity.train(docs.join(labels.where(~held_out), "doc_id"))
+    model = toxicity.train(docs, labels=labels.where(~held_out))
     scored = toxicity.score(docs, model)
     return scored.select(
         "doc_id",

@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.samples import listed_rows
 from tidemark.streaming.locations import fresh_location, remove_written
-from tidemark.workers import returning_memory, ship_package
+from tidemark.workers import drop_old_shuffles, returning_memory, ship_package
 
 # Letters of a word's stem.
 STEM = 5
@@ -171,11 +172,26 @@ def _calibrate(evidence: np.ndarray, toxic: np.ndarray, rows: np.ndarray) -> tup
     return float(fit[0]), max(0.01, float(fit[1]))
 
 
+def _labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str) -> DataFrame:
+    """Distinct ``text, y`` of the documents (``id_col, text``) that have a label (``id_col, y``).
+
+    Labels find their texts by hash, so that each text is shuffled once at most.
+    """
+    key = ["text_a", "text_b"]
+    hashed = listed_rows(docs, labels, id_col).select(
+        id_col, "text", F.xxhash64("text").alias("text_a"), F.xxhash64(F.lit(1), "text").alias("text_b")
+    )
+    marked = hashed.select(id_col, *key).join(labels, id_col).select(*key, "y").distinct()
+    return hashed.groupBy(*key).agg(F.first("text").alias("text")).join(marked, key).select("text", "y")
+
+
 def train(
     docs: DataFrame,
     text_col: str = "text",
     label_col: str = "toxic",
     least_share: float = 0.015,
+    labels: DataFrame | None = None,
+    id_col: str = "doc_id",
 ) -> ToxicityModel:
     """Fit to all labelled rows (label 1 is toxic, 0 is not; others are left out).
 
@@ -183,11 +199,19 @@ def train(
     and at least five times as common there as in the other texts. Words are
     counted on the cluster; only those that count come to the driver, with the
     number of times each pair of characters occurs. Equal texts count once.
+    Labels can be in a table of their own, ``labels``, with the ids of their documents.
     """
     ship_package(docs.sparkSession)
-    labelled = docs.where(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1))
+    docs = docs.where(F.col(text_col).isNotNull())
+    text, y = F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("y")
+    known = F.col(label_col).isin(0, 1)
+    if labels is None:
+        texts = docs.where(known).select(text, y).distinct()
+    else:
+        texts = _labelled_texts(docs.select(id_col, text), labels.where(known).select(id_col, y), id_col)
     place = fresh_location(docs.sparkSession, "labelled-texts")
-    labelled.select(text_col, F.col(label_col).cast("int").alias("y")).distinct().write.parquet(place)
+    texts.write.parquet(place)
+    drop_old_shuffles(docs.sparkSession)
     texts = docs.sparkSession.read.parquet(place)
     sizes = {r["y"]: r["count"] for r in texts.groupBy("y").count().collect()}
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
@@ -195,7 +219,7 @@ def train(
     def split(frames):
         for frame in frames:
             rows = []
-            for text, y in zip(frame[text_col], frame["y"]):
+            for text, y in zip(frame["text"], frame["y"]):
                 plain = {w.strip(_TRIM) for w in text.lower().split()} - {""}
                 rows += [(w, y) for w in _with_stems(plain)]
             yield pd.DataFrame(rows, columns=["word", "y"])
@@ -233,7 +257,7 @@ def train(
 
     def weigh(frames):
         for frame in frames:
-            yield pd.DataFrame({"evidence": np.round(model.evidence(frame[text_col].tolist()), 1), "y": frame["y"]})
+            yield pd.DataFrame({"evidence": np.round(model.evidence(frame["text"].tolist()), 1), "y": frame["y"]})
 
     seen = texts.mapInPandas(weigh, "evidence double, y int").groupBy("evidence", "y").count().toPandas()
     remove_written(docs.sparkSession, place)
