@@ -361,3 +361,59 @@ def test_merge_without_window_start(spark):
         history_stream.merge_into_history(spark, spark.createDataFrame([row], schema), path)
     got = {(r.window_start, r["count"], r.versions) for r in spark.read.parquet(path).collect()}
     assert got == {("2026-03-02 00:00:00", 0, 1), (None, 2, 2)}
+
+
+def test_repoll_stream_keeps_a_bounded_number_of_states(spark, ends_by_itself):
+    from tidemark.streaming.repoll import URL_GROUPS, repoll_stream
+
+    base = tempfile.mkdtemp(prefix="repoll-many-")
+    schema = "event_id string, url string, fetched_at_ts timestamp"
+    # Made-up stories, more than there are states; each is polled again after one minute and after three.
+    for step, seconds in enumerate([0, 60, 180]):
+        rows = spark.range(3 * URL_GROUPS).selectExpr(
+            f"concat('e{step}-', id) AS event_id", "concat('https://', id) AS url", f"timestamp_seconds(1772409600 + {seconds}) AS fetched_at_ts"
+        )
+        rows.coalesce(1).write.mode("append").parquet(f"{base}/in")
+        stream = repoll_stream(spark.readStream.schema(schema).parquet(f"{base}/in"))
+        writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{base}/ckpt").trigger(availableNow=True)
+        query = writer.start(f"{base}/out")
+        query.awaitTermination(300)
+        assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= URL_GROUPS
+    kept = spark.read.parquet(f"{base}/out").groupBy("url").agg(F.sort_array(F.collect_list(F.substring("event_id", 1, 2))).alias("polls"))
+    assert [tuple(r) for r in kept.groupBy("polls").count().collect()] == [(["e0", "e2"], 3 * URL_GROUPS)]
+
+
+def test_repoll_state_forgets_idle_urls_one_by_one():
+    import pandas as pd
+
+    from tidemark.streaming.repoll import _keep_spaced
+
+    class State:
+        """What the rule uses of a group's state, with a clock that the test sets."""
+
+        get, exists, hasTimedOut, now, wait = None, False, False, 0, None
+
+        def getCurrentProcessingTimeMs(self):
+            return self.now
+
+        def update(self, value):
+            self.get, self.exists = value, True
+
+        def remove(self):
+            self.get, self.exists = None, False
+
+        def setTimeoutDuration(self, wait):
+            self.wait = wait
+
+    state, rule = State(), _keep_spaced(120_000_000, 1000, ["url"])
+
+    def arrive(now, *urls):
+        state.now, state.hasTimedOut = now, not urls
+        rows = pd.DataFrame({"url": urls, "event_id": ["e"] * len(urls), "t": [now * 1000] * len(urls)})
+        return [url for kept in rule((0,), iter([rows]), state) for url in kept["url"]]
+
+    assert arrive(0, "u1", "u2", "u2") == ["u1", "u2"] and state.wait == 1000
+    assert arrive(600, "u2") == [] and state.wait == 400
+    assert arrive(1100) == [] and state.get[0] == ["u2"] and state.wait == 500
+    assert arrive(1200, "u1", "u2") == ["u1"]
+    assert arrive(2300) == [] and not state.exists
