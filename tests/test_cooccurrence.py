@@ -112,3 +112,31 @@ def test_full_names_follow_chains(spark):
     got = flat(fullnames.full_name_totals(timed, spans))
     assert len(got) == len(set(got)) and set(got) == plain_full_names(lists)
     assert ("Big Red Fox Bank", "ORG", 7, ("Red", "Red Fox", "Red Fox Bank")) in got
+
+
+def test_links_of_many_groups(spark, monkeypatch):
+    # Limits so small that names are dealt into several groups, and each lists its windows piece by piece.
+    monkeypatch.setattr(cooccurrence, "GROUP_PAIRS", 100)
+    monkeypatch.setattr(cooccurrence, "GROUP_ROWS", 200)
+    present = [(w, f"n{i}", 1 + (w * i) % 7) for w in range(30) for i in range(40) if (w + i * i) % 3]
+    frame = spark.createDataFrame([*present, (None, "n1", 1), (None, "n2", 1), (1, None, 1)], "window int, entity string, count long")
+    windows, shared, weight = defaultdict(dict), Counter(), Counter()
+    for w, name, n in present:
+        windows[w][name] = n
+    for counts in windows.values():
+        for pair in itertools.combinations(sorted(counts), 2):
+            shared[pair] += 1
+            weight[pair] += min(counts[pair[0]], counts[pair[1]])
+    got = [tuple(r) for r in cooccurrence.cooccurring_names(frame).collect()]
+    assert len(got) == len(shared) and set(got) == {(*pair, n, weight[pair]) for pair, n in shared.items()}
+    assert cooccurrence.cooccurring_names(frame.limit(0)).count() == 0
+
+
+def test_pairs_are_the_same_however_many_are_listed_at_once(monkeypatch):
+    import pyarrow as pa
+
+    names = pa.array([[{"id": i, "count": 1 + i * w % 5} for i in range(w)] for w in range(12)])
+    table = pa.table({"part_a": [0] * 12, "part_b": [0] * 12, "names_a": names, "names_b": names})
+    whole = cooccurrence._count_pairs(table).sort_by([("a", "ascending"), ("b", "ascending")])
+    monkeypatch.setattr(cooccurrence, "LISTED", 10)
+    assert len(whole) == 55 and cooccurrence._count_pairs(table).sort_by([("a", "ascending"), ("b", "ascending")]) == whole
