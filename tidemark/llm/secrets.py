@@ -37,6 +37,9 @@ SAMPLE_TEXTS = 4_000
 OTHER_CHAINS, CHAIN_WORDS = 4, 40
 FEATURES = 1 << 12
 
+# Texts that a task holds as Python strings at once while it searches them.
+SEARCHED_TEXTS = 500
+
 # Pattern kinds in the order in which spans with the same start are listed; "model" spans come last.
 KINDS = ("assign", "access", "hex", "model")
 
@@ -332,7 +335,7 @@ def _with_spans(docs: DataFrame, model: SecretTagger, text_col: str, redact: boo
 
     def find(batches):
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-        for batch in batches:
+        for batch in (b.slice(i, SEARCHED_TEXTS) for b in batches for i in range(0, len(b), SEARCHED_TEXTS)):
             texts = batch.column(text_col).to_pylist()
             spans = [find_spans(text, shared.value)[1] for text in texts]
             if redact:
