@@ -16,7 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +26,9 @@ from tidemark.workers import returning_memory, ship_package
 SEQUENCE_LENGTH = 2048
 OPEN_SEQUENCES = 65_536
 
-# Pieces are placed in groups of this many, largest first.
+# Pieces are placed in groups of this many, largest first, or fewer if their rows take more memory than this.
 GROUP_PIECES = 65_536
+GROUP_BYTES = 1 << 25
 
 # Words whose ids a task remembers.
 _REMEMBERED_WORDS = 1_000_000
@@ -116,6 +117,38 @@ class WordEncoder:
         return [ids[i:j] for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
 
 
+def _cutter(definition: Broadcast, id_col: str, length: int, end_id: int, keep_ids: bool):
+    """Pieces of each text's ids. Those of a run of texts are handed over before the next run is encoded."""
+
+    def cut(batches):
+        encoder = _encoder(definition.value)
+        for batch, run in ((batch, run) for batch in batches for run in text_runs(batch.column(1))):
+            source, rows, kept = [], [], []
+            for k, ids in enumerate(encoder.encode(run), run.first):
+                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+                low, high = 0, len(ids) % length or length
+                if len(ids) <= length:
+                    high = len(ids)
+                piece = 0
+                while low < len(ids):
+                    own = ids[low:high]
+                    source.append(k)
+                    rows.append((piece, low, len(own), zlib.crc32(own.tobytes())))
+                    if keep_ids:
+                        kept.append(own.astype(np.int32))
+                    piece, low, high = piece + 1, high, high + length
+            numbers = np.array(rows, dtype=np.int64).reshape(-1, 4)
+            columns = [batch.column(0).take(pa.array(source, pa.int64())), pa.array(numbers[:, 0].astype(np.int32))]
+            columns += [pa.array(numbers[:, i]) for i in (1, 2, 3)]
+            names = [id_col, "piece", "start", "length", "ids_crc32"]
+            if keep_ids:
+                columns.append(pa.array(kept, pa.list_(pa.int32())))
+                names.append("ids")
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    return cut
+
+
 def token_pieces(
     docs: DataFrame,
     tokenizer_file: str,
@@ -143,35 +176,8 @@ def token_pieces(
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
     kind = docs.schema[id_col].dataType.simpleString()
 
-    def cut(batches):
-        encoder = _encoder(definition.value)
-        for batch in batches:
-            source, rows, kept = [], [], []
-            encoded = (ids for run in text_runs(batch.column(1)) for ids in encoder.encode(run))
-            for k, ids in enumerate(encoded):
-                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                low, high = 0, len(ids) % length or length
-                if len(ids) <= length:
-                    high = len(ids)
-                piece = 0
-                while low < len(ids):
-                    own = ids[low:high]
-                    source.append(k)
-                    rows.append((piece, low, len(own), zlib.crc32(own.tobytes())))
-                    if keep_ids:
-                        kept.append(own.astype(np.int32))
-                    piece, low, high = piece + 1, high, high + length
-            numbers = np.array(rows, dtype=np.int64).reshape(-1, 4)
-            columns = [batch.column(0).take(pa.array(source, pa.int64())), pa.array(numbers[:, 0].astype(np.int32))]
-            columns += [pa.array(numbers[:, i]) for i in (1, 2, 3)]
-            names = [id_col, "piece", "start", "length", "ids_crc32"]
-            if keep_ids:
-                columns.append(pa.array(kept, pa.list_(pa.int32())))
-                names.append("ids")
-            yield pa.RecordBatch.from_arrays(columns, names=names)
-
     schema = f"`{id_col}` {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
-    return docs.select(id_col, text_col).mapInArrow(returning_memory(cut), schema)
+    return docs.select(id_col, text_col).mapInArrow(returning_memory(_cutter(definition, id_col, length, end_id, keep_ids)), schema)
 
 
 class OpenSequences:
@@ -247,13 +253,14 @@ def pack(
 
 
 def _groups(batches):
-    """Arrow batches joined into tables of about ``GROUP_PIECES`` rows."""
-    held, rows = [], 0
+    """Arrow batches joined into tables of about ``GROUP_PIECES`` rows or ``GROUP_BYTES`` bytes."""
+    held, rows, size = [], 0, 0
     for batch in batches:
         held.append(batch)
         rows += batch.num_rows
-        if rows >= GROUP_PIECES:
+        size += batch.nbytes
+        if rows >= GROUP_PIECES or size >= GROUP_BYTES:
             yield pa.Table.from_batches(held)
-            held, rows = [], 0
+            held, rows, size = [], 0, 0
     if rows:
         yield pa.Table.from_batches(held)
